@@ -119,13 +119,13 @@ def duplicate_payloads(responses: DataFrame) -> DataFrame:
 PAYLOAD_CHECKS_SQL = """
 SELECT response_id, url,
        CASE WHEN body IS NULL OR octet_length(body) = 0 THEN 'empty'
-            WHEN octet_length(body) < 4 OR substr(body, 1, 4) <> '\\x50\\x4B\\x03\\x04'::BLOB THEN 'not_archive'
+            WHEN hex(body) NOT LIKE '504B0304%' THEN 'not_archive'
             WHEN content_length IS NOT NULL AND content_length <> octet_length(body) THEN 'length_mismatch'
        END AS reason
 FROM http_responses
 WHERE status_code BETWEEN 200 AND 299 AND error IS NULL
   AND (body IS NULL OR octet_length(body) = 0
-       OR octet_length(body) < 4 OR substr(body, 1, 4) <> '\\x50\\x4B\\x03\\x04'::BLOB
+       OR hex(body) NOT LIKE '504B0304%'
        OR (content_length IS NOT NULL AND content_length <> octet_length(body)))
 """
 

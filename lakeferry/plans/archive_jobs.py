@@ -115,3 +115,22 @@ def download_to_staging(spark: SparkSession, root: str) -> DataFrame:
         tables.listing_pages(spark, root), tables.file_ledger(spark, root), settings, ws, transport
     )
     return result.ledger
+
+
+FETCH_FILES_SQL = """
+WITH served AS (
+  SELECT url, status_code, error, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY requested_at DESC, response_id DESC) AS rn
+    FROM http_responses) WHERE rn = 1
+), req AS (
+  SELECT id, url FROM file_ledger
+  WHERE status = 'staged' AND strpos(name, '/') = 0 AND strpos(name, chr(0)) = 0 AND name NOT IN ('.', '..')
+)
+SELECT q.id,
+       coalesce(s.status_code BETWEEN 200 AND 299 AND s.error IS NULL, false) AS ok,
+       CASE WHEN s.status_code BETWEEN 200 AND 299 AND s.error IS NULL
+            THEN coalesce(octet_length(s.body), 0) END AS length,
+       CASE WHEN s.status_code BETWEEN 200 AND 299 AND s.error IS NULL
+            THEN sha256(coalesce(s.body, ''::BLOB)) END AS sha256
+FROM req q LEFT JOIN served s ON s.url = q.url
+"""

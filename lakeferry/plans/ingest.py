@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from typing import Callable
 
 from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -161,7 +162,8 @@ def classify_download(added: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``id, status`` of added rows after their download attempt: 'staged' on
     success; 'error' for an unsafe name, a missing or failed response, or a
     failed write."""
-    done = F.coalesce(F.col("ok"), F.lit(False)) & F.coalesce(F.col("written"), F.lit(True))
+    written = F.col("written") if "written" in outcomes.columns else F.lit(True)
+    done = F.coalesce(F.col("ok"), F.lit(False)) & F.coalesce(written, F.lit(True))
     j = added.select("id", "status").join(outcomes.withColumn("_done", done).select("id", "_done"), "id", "left")
     return j.select(
         "id",
@@ -267,19 +269,26 @@ def ingest_run(
     order: list[str] | None = None,
     run_ts: Column | None = None,
     versions: tuple[int, int, int] | None = None,
+    after_stage: Callable[[str], None] | None = None,
 ) -> RunResult:
     """One full run.  ``order`` and ``run_ts`` (a per-row column) let several
-    scheduled runs over disjoint pages be planned as one job."""
+    scheduled runs over disjoint pages be planned as one job.
+    ``after_stage(name)`` is called after 'register', 'download' and
+    'publish', e.g. for progress reporting."""
+    notify = after_stage or (lambda stage: None)
     store = LedgerStore(ws.ledger_root)
     v = versions or (None, None, None)
     run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
     added, rejects, links = register_stage(pages, ledger, settings, ws, run_dir, order, run_ts)
     base = conform_ledger(ledger)
     store.write(base.unionByName(conform_ledger(added)), v[0])
+    notify("register")
     classified, downloaded = download_stage(added, ws, transport, run_dir)
     _, downloaded_ledger = store.write(base.unionByName(classified), v[1])
+    notify("download")
     _, published, uploaded = publish_stage(downloaded_ledger, settings, ws, run_dir)
     _, final = store.write(published, v[2])
+    notify("publish")
     return RunResult(final, RunCounts(links, downloaded, uploaded), rejects, added)
 
 

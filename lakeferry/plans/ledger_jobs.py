@@ -172,3 +172,81 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
 def materialized(df: DataFrame, path: str) -> DataFrame:
     out, _ = materialize(df, path)
     return out
+
+
+OPEN_LEDGER_SQL = """
+SELECT id, name, url, download_date, status, staging_path, object_key FROM file_ledger
+"""
+
+STAGED_FILES_SQL = """
+SELECT id, name, url, download_date, status, staging_path, object_key
+FROM file_ledger WHERE status = 'staged'
+"""
+
+FILTER_PREFIX_SQL = r"""
+SELECT r.run_id, l.id
+FROM ingest_runs r JOIN file_ledger l
+  ON l.status = 'staged'
+ AND (r.prefix IS NULL OR r.prefix = '' OR l.name LIKE r.prefix || '%' ESCAPE '\')
+"""
+
+NAME_EXISTS_SQL = """
+SELECT p.name, EXISTS (SELECT 1 FROM file_ledger l WHERE l.name = p.name) AS exists
+FROM (VALUES ('consolidado_actual.zip'), ('CONSOLIDADO_ACTUAL.ZIP'), (' consolidado_actual.zip'),
+             ('Inicio'), ('semanal_2023_s01.zip')) AS p(name)
+"""
+
+STAGING_PATH_SQL = """
+SELECT id,
+       CASE WHEN name IS NULL OR strpos(name, '/') > 0 OR strpos(name, chr(0)) > 0 OR name IN ('.', '..')
+            THEN NULL ELSE '/tmp/aduana_staging/' || name END AS path
+FROM file_ledger
+"""
+
+OBJECT_KEY_SQL = """
+SELECT r.run_id, l.id, r.key_prefix || '/' || l.name AS object_key
+FROM ingest_runs r CROSS JOIN file_ledger l
+"""
+
+UPDATE_STATUS_SQL = """
+WITH last AS (
+  SELECT name, status, object_key FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY updated_at DESC, update_id DESC) AS rn
+    FROM status_updates) WHERE rn = 1
+)
+SELECT l.id, l.name, l.url, l.download_date,
+       CASE WHEN e.name IS NULL THEN l.status ELSE e.status END AS status,
+       l.staging_path,
+       CASE WHEN e.name IS NULL THEN l.object_key ELSE e.object_key END AS object_key
+FROM file_ledger l LEFT JOIN last e ON e.name = l.name
+"""
+
+PUBLISH_CANDIDATES_SQL = r"""
+SELECT r.run_id, l.id, r.key_prefix || '/' || l.name AS object_key,
+       CASE WHEN l.staging_path IS NULL THEN NULL
+            ELSE EXISTS (SELECT 1 FROM staging_listing s WHERE s.staging_path = l.staging_path) END AS present
+FROM ingest_runs r JOIN file_ledger l
+  ON l.status = 'staged'
+ AND (r.prefix IS NULL OR r.prefix = '' OR l.name LIKE r.prefix || '%' ESCAPE '\')
+"""
+
+CLASSIFY_PUBLISH_SQL = r"""
+WITH c AS (
+  SELECT l.id, l.name, l.staging_path, r.key_prefix,
+         EXISTS (SELECT 1 FROM staging_listing s WHERE s.staging_path = l.staging_path) AS present
+  FROM ingest_runs r JOIN file_ledger l
+    ON r.run_id = 1 AND l.status = 'staged'
+   AND (r.prefix IS NULL OR r.prefix = '' OR l.name LIKE r.prefix || '%' ESCAPE '\')
+)
+SELECT id,
+       CASE WHEN staging_path IS NULL THEN 'error' WHEN present THEN 'uploaded' ELSE 'missing' END AS status,
+       CASE WHEN staging_path IS NOT NULL AND present THEN key_prefix || '/' || name END AS object_key
+FROM c
+"""
+
+EXPORT_CSV_SQL = """
+SELECT nullif(CAST(id AS VARCHAR), '') AS id, nullif(name, '') AS name, nullif(url, '') AS url,
+       strftime(download_date, '%Y-%m-%d %H:%M:%S.%f') AS download_date,
+       nullif(status, '') AS status, nullif(staging_path, '') AS staging_path, nullif(object_key, '') AS object_key
+FROM file_ledger
+"""

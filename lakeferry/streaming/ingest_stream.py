@@ -32,8 +32,9 @@ def batch_versions(batch_id: int) -> tuple[int, int, int]:
 class StreamIngest:
     """``foreachBatch`` handler running one ingestion per micro-batch.
 
-    ``on_batch(batch_id, counts)`` is called after each batch, e.g. to record
-    the run counts.
+    ``on_batch(batch_id, counts)`` is called after each batch and
+    ``on_stage(batch_id, stage)`` after each of its stages, e.g. for progress
+    reporting.
     """
 
     def __init__(
@@ -42,11 +43,13 @@ class StreamIngest:
         settings: RunSettings,
         transport,
         on_batch: Callable[[int, RunCounts], None] | None = None,
+        on_stage: Callable[[int, str], None] | None = None,
     ):
         self.ws = ws
         self.settings = settings
         self.transport = transport
         self.on_batch = on_batch
+        self.on_stage = on_stage
 
     def seed(self, ledger: DataFrame) -> None:
         """Store the starting ledger as snapshot 1 unless the stream has state."""
@@ -69,6 +72,7 @@ class StreamIngest:
             self.transport,
             tag=f"batch-{int(batch_id):010d}",
             versions=versions,
+            after_stage=(lambda stage: self.on_stage(int(batch_id), stage)) if self.on_stage else None,
         )
         counts_path = f"{self.ws.work_root}/run_counts/batch_id={int(batch_id)}"
         result.counts.to_df(batch.sparkSession).write.mode("overwrite").parquet(counts_path)
