@@ -69,3 +69,35 @@ def test_replay_matches_sequential_model(spark, scratch):
         expected_counts.append(c)
     assert ledger_key(got.collect()) == ledger_key(ledger)
     assert [(c.links, c.downloaded, c.uploaded) for c in counts] == expected_counts
+
+
+def test_backfill_matches_daily_sequential_runs(spark, scratch):
+    import datetime as dt
+    from dataclasses import replace
+
+    root = data_dir("odd")
+    settings = recorded_run(tables.ingest_runs(spark, root), 1)
+    ws = workspace(scratch)
+    fill_staging_from_listing(spark, root, ws)
+    result = ingest.backfill_daily(
+        tables.listing_pages(spark, root),
+        tables.file_ledger(spark, root),
+        settings,
+        ws,
+        ArchiveTransport(tables.http_responses(spark, root)),
+    )
+    pages = rows(root, "listing_pages")
+    by_day = {}
+    for p in pages:
+        day = p["fetched_at"].astimezone(dt.timezone.utc).date()
+        by_day.setdefault(day, []).append(p)
+    ledger = [{k: naive(v) for k, v in r.items()} for r in rows(root, "file_ledger")]
+    responses = rows(root, "http_responses")
+    listed = {r["staging_path"] for r in rows(root, "staging_listing")}
+    staged = set()
+    for day in sorted(by_day):
+        run_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        ledger, _, staged = sequential_model.run(
+            by_day[day], ledger, responses, listed, replace(settings, run_ts=run_ts), staged, RECORDED_STAGING_ROOT
+        )
+    assert ledger_key(result.ledger.collect()) == ledger_key(ledger)
