@@ -102,23 +102,26 @@ def register_stage(
     run_dir: str,
     order: list[str] | None = None,
     run_ts: Column | None = None,
+    links: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Discover and register new names.  Returns ``(added, rejects, links)``:
     the added rows (ledger columns plus the ordering columns), the rows
-    quarantined by column rules, and the number of valid links seen."""
+    quarantined by column rules, and the number of valid links seen.
+    ``links`` may carry the pages' valid links already extracted."""
     spark = pages.sparkSession
     order = order or REGISTRATION_ORDER
     extra = [c for c in order if c not in ("page_id", "id")]
     keep = extra + (["run_ts"] if run_ts is not None and "run_ts" not in extra else [])
     obs = Observation("links")
-    links = valid_links(pages, keep=keep).observe(obs, F.count(F.lit(1)).alias("links"))
+    found_links = links if links is not None else valid_links(pages, keep=keep)
+    links = found_links.observe(obs, F.count(F.lit(1)).alias("links"))
     when = run_ts if run_ts is not None else registration_time(settings.run_ts)
     found = discover_files(links, ledger, settings.start_id, settings.end_id, order)
     stamped = stamp_registration(found, when, ws.staging.root).withColumn("_reason", constraint_violation())
     candidates, fresh = materialize(stamped, f"{run_dir}/candidates")
     links_seen = _metric(obs, "links", fresh)
     if not fresh:
-        links_seen = valid_links(pages).count()
+        links_seen = found_links.count()
     rejects, _ = materialize(
         candidates.where(F.col("_reason").isNotNull()).select("name", "url", F.col("_reason").alias("reason")),
         f"{run_dir}/rejects",
@@ -270,6 +273,7 @@ def ingest_run(
     run_ts: Column | None = None,
     versions: tuple[int, int, int] | None = None,
     after_stage: Callable[[str], None] | None = None,
+    links: DataFrame | None = None,
 ) -> RunResult:
     """One full run.  ``order`` and ``run_ts`` (a per-row column) let several
     scheduled runs over disjoint pages be planned as one job.
@@ -279,7 +283,7 @@ def ingest_run(
     store = LedgerStore(ws.ledger_root)
     v = versions or (None, None, None)
     run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
-    added, rejects, links = register_stage(pages, ledger, settings, ws, run_dir, order, run_ts)
+    added, rejects, n_links = register_stage(pages, ledger, settings, ws, run_dir, order, run_ts, links)
     base = conform_ledger(ledger)
     store.write(base.unionByName(conform_ledger(added)), v[0])
     notify("register")
@@ -289,7 +293,7 @@ def ingest_run(
     _, published, uploaded = publish_stage(downloaded_ledger, settings, ws, run_dir)
     _, final = store.write(published, v[2])
     notify("publish")
-    return RunResult(final, RunCounts(links, downloaded, uploaded), rejects, added)
+    return RunResult(final, RunCounts(n_links, downloaded, uploaded), rejects, added)
 
 
 def replay_runs(
@@ -300,11 +304,15 @@ def replay_runs(
     transport,
 ) -> tuple[DataFrame, list[RunCounts]]:
     """Apply the runs in order, each starting from the ledger and staging area
-    its predecessor left.  Returns the last ledger and every run's counts."""
+    its predecessor left.  Returns the last ledger and every run's counts.
+    The runs read the same pages, so their links are extracted once."""
     counts = []
     current = ledger
+    links, _ = materialize(valid_links(pages), f"{ws.work_root}/replay-links")
     for i, settings in enumerate(runs):
-        result = ingest_run(pages, current, settings, ws, transport, tag=f"replay-{i:05d}-{run_tag(settings)}")
+        result = ingest_run(
+            pages, current, settings, ws, transport, tag=f"replay-{i:05d}-{run_tag(settings)}", links=links
+        )
         current = result.ledger
         counts.append(result.counts)
     return current, counts

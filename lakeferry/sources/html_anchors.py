@@ -1,9 +1,10 @@
 """Finding the anchors of HTML pages, on the executors.
 
-Spark has no HTML reader, and regular expressions mishandle comments, scripts,
-entities and unclosed tags, so each page is scanned with the standard library's
-``html.parser`` inside an Arrow-batched ``mapInArrow``.  The scanner repairs
-markup the way a browser does for the cases listing pages need:
+Spark has no HTML reader, so each page is scanned in Python inside an
+Arrow-batched ``mapInArrow``: a tokenizer splits the markup into tags, comments
+and text (the rules of the standard library's ``html.parser``, several times
+faster), and a stack of open elements repairs the markup the way a browser
+does for the cases listing pages need:
 
 * tag and attribute names are case-insensitive;
 * comments, ``<script>`` and ``<style>`` hold no anchors;
@@ -15,7 +16,8 @@ markup the way a browser does for the cases listing pages need:
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,82 +42,103 @@ _IMPLIED_END = {
 }
 
 
-class _AnchorScanner(HTMLParser):
-    """Collects ``(text, href)`` for every anchor in document order."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.anchors: list[tuple[str, str | None]] = []
-        self._stack: list[str] = []
-        self._open: int | None = None  # stack index of the open anchor
-        self._href: str | None = None
-        self._text: list[str] = []
-
-    def _close_anchor(self) -> None:
-        if self._open is not None:
-            self.anchors.append(("".join(self._text), self._href))
-            self._open = None
-            self._href = None
-            self._text = []
-
-    def _pop_to(self, index: int) -> None:
-        if self._open is not None and self._open >= index:
-            self._close_anchor()
-        del self._stack[index:]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID_ELEMENTS:
-            return
-        implied = _IMPLIED_END.get(tag)
-        if implied is not None:
-            kinds, bounds = implied
-            for i in range(len(self._stack) - 1, -1, -1):
-                name = self._stack[i]
-                if name in kinds:
-                    self._pop_to(i)
-                    break
-                if name in bounds:
-                    break
-        if tag == "a":
-            if self._open is not None:
-                self._pop_to(self._open)
-            href = None
-            for key, value in attrs:
-                if key == "href":
-                    href = "" if value is None else value
-                    break
-            self._stack.append("a")
-            self._open = len(self._stack) - 1
-            self._href = href
-            self._text = []
-            return
-        self._stack.append(tag)
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        # Browsers ignore the self-closing flag on non-void elements.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self._stack) - 1, -1, -1):
-            if self._stack[i] == tag:
-                self._pop_to(i)
-                return
+# Markup tokens, tried in this order at each '<'.  Text is whatever lies
+# between them.  Comments close at '--' + '>'; the bodies of script and style
+# elements are raw text up to their end tag; a start tag runs to the first '>'
+# outside a quoted attribute value.
+_TOKEN = re.compile(
+    r"""<!--.*?--\s*>"""
+    r"""|<(?P<raw>script|style)(?=[\t\n\r\f />])(?:[^>"']+|"[^"]*"|'[^']*')*>(?P<body>.*?)(?=</(?P=raw)[\s/>]|\Z)"""
+    r"""|<(?P<start>[A-Za-z][^\t\n\r\f />\x00]*)(?P<attrs>(?:[^>"']+|"[^"]*"|'[^']*')*)>"""
+    r"""|</(?P<end>[A-Za-z][^\t\n\r\f />\x00]*)[^>]*>"""
+    r"""|<![^>]*>|<\?[^>]*>""",
+    re.S | re.I,
+)
+_ATTR = re.compile(
+    r"""(?:^|(?<=['"\s/]))([^\s/>][^\s/=>]*)(?:\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?"""
+)
 
-    def handle_data(self, data: str) -> None:
-        if self._open is not None:
-            self._text.append(data)
 
-    def close(self) -> None:
-        super().close()
-        self._close_anchor()
+def _first_href(attrs: str) -> str | None:
+    """Value of the first href attribute, references decoded; '' when it has
+    no value; None when absent."""
+    for m in _ATTR.finditer(attrs):
+        if m.group(1).lower() == "href":
+            value = m.group(2)
+            if value is None:
+                return ""
+            if value[:1] in ("'", '"') and value[-1:] == value[:1] and len(value) >= 2:
+                value = value[1:-1]
+            return unescape(value)
+    return None
 
 
 def scan_anchors(html: str) -> list[tuple[str, str | None]]:
-    """Anchors of one page as ``(text, href)`` in document order."""
-    scanner = _AnchorScanner()
-    scanner.feed(html)
-    scanner.close()
-    return scanner.anchors
+    """Anchors of one page as ``(text, href)`` in document order.
+
+    Keeps a stack of open elements.  The open anchor is remembered by its
+    stack position, so it ends when the stack is cut at or below it: by its
+    own end tag, by another ``<a>``, by the end tag of an element opened
+    before it, or by a start tag that implicitly closes such an element.
+    """
+    anchors: list[tuple[str, str | None]] = []
+    stack: list[str] = []
+    at = -1  # stack position of the open anchor, -1 when none
+    href: str | None = None
+    text: list[str] = []
+    pos = 0
+
+    def cut(index: int) -> None:
+        nonlocal at, href, text
+        if 0 <= at and index <= at:
+            anchors.append(("".join(text), href))
+            at, href, text = -1, None, []
+        del stack[index:]
+
+    for m in _TOKEN.finditer(html):
+        if at >= 0 and m.start() > pos:
+            text.append(unescape(html[pos:m.start()]))
+        pos = m.end()
+        kind = m.lastgroup
+        if kind == "attrs":
+            tag = m.group("start").lower()
+            if tag in VOID_ELEMENTS:
+                continue
+            implied = _IMPLIED_END.get(tag)
+            if implied is not None:
+                kinds, bounds = implied
+                for i in range(len(stack) - 1, -1, -1):
+                    name = stack[i]
+                    if name in kinds:
+                        cut(i)
+                        break
+                    if name in bounds:
+                        break
+            if tag == "a":
+                if at >= 0:
+                    cut(at)
+                stack.append("a")
+                at, href, text = len(stack) - 1, _first_href(m.group("attrs")), []
+            else:
+                stack.append(tag)
+        elif kind == "end":
+            tag = m.group("end").lower()
+            if stack and stack[-1] == tag:
+                cut(len(stack) - 1)
+                continue
+            for i in range(len(stack) - 2, -1, -1):
+                if stack[i] == tag:
+                    cut(i)
+                    break
+        elif kind == "body" or kind == "raw":
+            stack.append(m.group("raw").lower())
+            if at >= 0 and m.group("body"):
+                text.append(m.group("body"))
+    if at >= 0:
+        if pos < len(html):
+            text.append(unescape(html[pos:]))
+        anchors.append(("".join(text), href))
+    return anchors
 
 
 def _anchor_rows(batches, passthrough: list[str], schema: pa.Schema, keep_empty: bool):
@@ -175,7 +198,18 @@ def extract_anchors(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     def scan(batches):
         return _anchor_rows(batches, passthrough, arrow_schema, keep_empty)
 
-    return pages.where(pages["html"].isNotNull()).mapInArrow(scan, out_schema)
+    return spread(pages.where(pages["html"].isNotNull()), "page_id").mapInArrow(scan, out_schema)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` over every core when its input has fewer
+    partitions than the cluster has cores (a small table stored as one file).
+    Large inputs already arrive in many splits and are left as they are, so
+    the CPU-bound Python stage never runs in fewer tasks than there are cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:
