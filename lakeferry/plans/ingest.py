@@ -228,6 +228,19 @@ def publish_stage(ledger: DataFrame, settings: RunSettings, ws: Workspace, run_d
     return outcomes, apply_name_updates(ledger, decided), uploaded
 
 
+def copy_objects(rows: DataFrame, settings: RunSettings, ws: Workspace, path: str) -> DataFrame:
+    """Copy present staged files to the run's bucket, one copy per lake key
+    (the row with the smallest id supplies the file), and report every row:
+    ``id, object_key, size`` with the size read back from the lake, NULL when
+    the copy failed.  ``rows`` carries ``id, staging_path, object_key``."""
+    per_key = rows.groupBy("object_key").agg(F.min_by(F.col("staging_path"), F.col("id")).alias("staging_path"))
+    jobs = per_key.select("object_key", "staging_path", F.lit(settings.bucket).alias("bucket"))
+    ensure_bucket(ws.lake_root, settings.bucket)
+    copied, _ = materialize(copy_to_lake(jobs, ws.staging, ws.lake_root, ["object_key"]), path)
+    sizes = copied.select("object_key", F.when(F.col("copy_error").isNull(), F.col("size")).alias("size"))
+    return rows.select("id", "object_key").join(sizes, "object_key", "left").select("id", "object_key", "size")
+
+
 # ------------------------------------------------------------------ whole run
 
 

@@ -48,3 +48,21 @@ def test_copy_to_lake_reports_each_row(spark, scratch):
     assert got[4].copy_error is not None and not os.path.exists(os.path.join(scratch, "x"))
     with open(os.path.join(lake, "bkt", "raw", "a.zip"), "rb") as f:
         assert f.read() == b"abc"
+
+
+def test_rows_sharing_a_key_get_one_object(spark, scratch):
+    from lakeferry.plans.ingest import copy_objects
+    from lakeferry.settings import RunSettings, Workspace
+
+    ws = Workspace.under(scratch, "/s")
+    ws.staging.ensure()
+    files = spark.createDataFrame(
+        [(1, "/s/a.zip", b"first"), (2, "/s/b.zip", b"second!")], "id long, staging_path string, body binary"
+    )
+    write_payloads(files, ws.staging, ["id"]).collect()
+    rows = spark.createDataFrame(
+        [(1, "/s/a.zip", "raw/a.zip"), (2, "/s/b.zip", "raw/a.zip"), (3, "/s/b.zip", "raw/b.zip")],
+        "id long, staging_path string, object_key string",
+    )
+    got = {r.id: (r.object_key, r.size) for r in copy_objects(rows, RunSettings(bucket="bkt"), ws, os.path.join(scratch, "copies")).collect()}
+    assert got == {1: ("raw/a.zip", 5), 2: ("raw/a.zip", 5), 3: ("raw/b.zip", 7)}
