@@ -60,32 +60,46 @@ def repeated_captures(pages: DataFrame) -> DataFrame:
 
 def listing_changes(pages: DataFrame) -> DataFrame:
     """Between consecutive good captures of a URL (by fetched_at, then page_id),
-    how many distinct names appear and disappear.  Set differences are anti-
-    joins on (page, name), so no page's names are gathered into one row."""
+    how many distinct names appear and disappear.
+
+    Captures of a URL are numbered 1, 2, ... in order.  A name present in
+    capture ``k`` is added there unless it was in capture ``k - 1``, and is
+    removed at ``k + 1`` unless it is in capture ``k + 1``; both follow from
+    the name's previous and next appearance, one window over (url, name).
+    The pages are scanned once and no capture's names are gathered in a row.
+    """
     good = good_captures(pages)
-    names = valid_links(good).select("page_id", "name").distinct()
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
     seq = good.select(
-        "page_id",
+        "page_id", "url", "fetched_at", F.row_number().over(order).alias("k"), F.count(F.lit(1)).over(Window.partitionBy("url")).alias("last_k")
+    )
+    names = valid_links(good).select("page_id", "name").distinct()
+    seen = names.join(seq.select("page_id", "url", "k", "last_k"), "page_id")
+    by_name = Window.partitionBy("url", "name").orderBy("k")
+    marks = seen.select(
         "url",
-        "fetched_at",
-        F.lag("page_id").over(Window.partitionBy("url").orderBy("fetched_at", "page_id")).alias("prev_page_id"),
-    ).where(F.col("prev_page_id").isNotNull())
-    pairs = seq.select("page_id", "prev_page_id")
-    cur = names.join(pairs, "page_id")
-    added = (
-        cur.join(
-            names.withColumnRenamed("page_id", "prev_page_id"), ["prev_page_id", "name"], "left_anti"
-        )
-        .groupBy("page_id")
-        .agg(F.count(F.lit(1)).alias("added"))
+        "k",
+        "last_k",
+        F.lag("k").over(by_name).alias("prev_k"),
+        F.lead("k").over(by_name).alias("next_k"),
+    )
+    is_added = (F.col("k") > 1) & (F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k") - 1))
+    is_removed = (F.col("k") < F.col("last_k")) & (F.col("next_k").isNull() | (F.col("next_k") != F.col("k") + 1))
+    effects = marks.select(
+        "url",
+        F.explode(
+            F.array(
+                F.struct(F.col("k").alias("k"), is_added.cast("int").alias("a"), F.lit(0).alias("r")),
+                F.struct((F.col("k") + 1).alias("k"), F.lit(0).alias("a"), is_removed.cast("int").alias("r")),
+            )
+        ).alias("e"),
     )
-    prev = names.withColumnRenamed("page_id", "prev_page_id").join(pairs, "prev_page_id")
-    removed = (
-        prev.join(names, ["page_id", "name"], "left_anti").groupBy("page_id").agg(F.count(F.lit(1)).alias("removed"))
+    counts = effects.groupBy("url", F.col("e.k").alias("k")).agg(
+        F.sum("e.a").alias("added"), F.sum("e.r").alias("removed")
     )
     return (
-        seq.join(added, "page_id", "left")
-        .join(removed, "page_id", "left")
+        seq.where(F.col("k") > 1)
+        .join(counts, ["url", "k"], "left")
         .select(
             "page_id",
             "url",

@@ -147,10 +147,16 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids for run 1's accepted new rows, continuing the ledger's sequence in
-    page_id, link id order."""
-    accepted, _ = ledger_ops.check_constraints(_stamped(spark, root))
-    base = ledger_ops.max_ledger_id(tables.file_ledger(spark, root))
-    return ledger_ops.assign_ids(accepted, base).select("id", "name")
+    page_id, link id order (the registration stage of a run)."""
+    from lakeferry.settings import new_workspace
+    from lakeferry.plans.ingest import register_stage
+
+    settings = recorded_run(tables.ingest_runs(spark, root), 1)
+    ws = new_workspace(spark, RECORDED_STAGING_ROOT, "assign-ids")
+    added, _, _ = register_stage(
+        tables.listing_pages(spark, root), tables.file_ledger(spark, root), settings, ws, f"{ws.work_root}/run-1"
+    )
+    return added.select("id", "name")
 
 
 def register_links(spark: SparkSession, root: str) -> DataFrame:
