@@ -16,7 +16,6 @@ so they cost no extra pass.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 from typing import Callable
 

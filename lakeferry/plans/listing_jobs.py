@@ -10,9 +10,13 @@ from lakeferry.functions.text import clean_text as clean_text_expr
 from lakeferry.functions.urls import normalize_href as normalize_href_expr
 from lakeferry.functions.urls import page_origin
 from lakeferry.operators import captures, ledger as ledger_ops, links as link_ops
+from lakeferry.operators.ledger import conform_ledger
+from lakeferry.operators.ledger_reports import changed_urls as changed
 from lakeferry.operators.runs import select_id_range_per_run
-from lakeferry.settings import RECORDED_STAGING_ROOT, recorded_run, runs_from_table
+from lakeferry.plans.ingest import materialize, register_stage
+from lakeferry.settings import RECORDED_STAGING_ROOT, new_workspace, recorded_run, runs_from_table
 from lakeferry.sources import tables
+from lakeferry.sources.ledger_store import LedgerStore
 from lakeferry.sources.transport import PageArchive
 from lakeferry.sources.transport import fetch_pages as fetch_pages_op
 
@@ -108,8 +112,6 @@ def approx_distinct_names_per_listing(spark: SparkSession, root: str) -> DataFra
 
 
 def changed_urls(spark: SparkSession, root: str) -> DataFrame:
-    from lakeferry.operators.ledger_reports import changed_urls as changed
-
     return changed(tables.listing_pages(spark, root), tables.file_ledger(spark, root))
 
 
@@ -136,9 +138,6 @@ def stamp_registration(spark: SparkSession, root: str) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Candidate rows of run 1 that break the ledger's column rules, with the
     reason; they are written to a rejects table and the others go on."""
-    from lakeferry.settings import new_workspace
-    from lakeferry.plans.ingest import materialize
-
     ws = new_workspace(spark, RECORDED_STAGING_ROOT, "check-constraints")
     _, rejected = ledger_ops.check_constraints(_stamped(spark, root))
     stored, _ = materialize(rejected, f"{ws.work_root}/rejects")
@@ -148,8 +147,6 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids for run 1's accepted new rows, continuing the ledger's sequence in
     page_id, link id order (the registration stage of a run)."""
-    from lakeferry.settings import new_workspace
-    from lakeferry.plans.ingest import register_stage
 
     settings = recorded_run(tables.ingest_runs(spark, root), 1)
     ws = new_workspace(spark, RECORDED_STAGING_ROOT, "assign-ids")
@@ -162,11 +159,6 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 def register_links(spark: SparkSession, root: str) -> DataFrame:
     """The ledger after run 1 registers its new names, stored as a new snapshot
     (rejected names go to a rejects table); nothing is downloaded."""
-    from lakeferry.settings import new_workspace
-    from lakeferry.plans.ingest import register_stage
-    from lakeferry.operators.ledger import conform_ledger
-    from lakeferry.sources.ledger_store import LedgerStore
-
     settings = recorded_run(tables.ingest_runs(spark, root), 1)
     ws = new_workspace(spark, RECORDED_STAGING_ROOT, "register")
     ledger = tables.file_ledger(spark, root)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakeferry.deploy import ship_package
+from lakeferry.sources.arrow_types import arrow_type
 
 # Elements that never have content, so they are never on the open-element stack.
 VOID_ELEMENTS = frozenset(
@@ -192,7 +193,7 @@ def extract_anchors(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     ]
     out_schema = T.StructType(out_fields)
     arrow_schema = pa.schema(
-        [pa.field(f.name, _arrow_type(f.dataType)) for f in out_fields]
+        [pa.field(f.name, arrow_type(f.dataType)) for f in out_fields]
     )
 
     def scan(batches):
@@ -210,25 +211,3 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
-
-
-def _arrow_type(dtype: T.DataType) -> pa.DataType:
-    if isinstance(dtype, T.LongType):
-        return pa.int64()
-    if isinstance(dtype, T.IntegerType):
-        return pa.int32()
-    if isinstance(dtype, T.StringType):
-        return pa.string()
-    if isinstance(dtype, T.TimestampType):
-        return pa.timestamp("us", tz="UTC")
-    if isinstance(dtype, T.TimestampNTZType):
-        return pa.timestamp("us")
-    if isinstance(dtype, T.DateType):
-        return pa.date32()
-    if isinstance(dtype, T.BooleanType):
-        return pa.bool_()
-    if isinstance(dtype, T.BinaryType):
-        return pa.binary()
-    if isinstance(dtype, T.DoubleType):
-        return pa.float64()
-    raise TypeError(f"unsupported column type for anchor pass-through: {dtype}")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakeferry.deploy import ship_package
+from lakeferry.sources.arrow_types import arrow_schema
 
 CHUNK_BYTES = 1 << 20
 
@@ -63,7 +64,7 @@ class Area:
         fs.create_dir(base, recursive=True)
 
 
-def _atomic_write(fs: pafs.FileSystem, path: str, chunks) -> tuple[int, str]:
+def atomic_write(fs: pafs.FileSystem, path: str, chunks) -> tuple[int, str]:
     """Write chunks to ``path`` through a temporary sibling; returns the byte
     count and SHA-256.  The temporary file is removed when the write fails."""
     folder, name = posixpath.split(path)
@@ -129,7 +130,7 @@ def _write_batches(batches, area: Area, keys: list[str], schema: pa.Schema):
                 continue
             try:
                 fs, p = filesystem(target)
-                size, digest = _atomic_write(fs, p, [bytes(body or b"")])
+                size, digest = atomic_write(fs, p, [bytes(body or b"")])
                 written.append(True)
                 lengths.append(size)
                 digests.append(digest)
@@ -158,7 +159,7 @@ def write_payloads(rows: DataFrame, area: Area, keys: list[str]) -> DataFrame:
     ship_package(rows.sparkSession)
     key_fields = [rows.schema[k] for k in keys]
     out = T.StructType(key_fields + WRITE_RESULT_FIELDS)
-    arrow = _arrow_schema(out)
+    arrow = arrow_schema(out)
 
     def run(batches):
         return _write_batches(batches, area, keys, arrow)
@@ -213,7 +214,7 @@ def read_staged(rows: DataFrame, area: Area, keys: list[str], digest: bool = Tru
     Empty files and names starting with '_' or '.' are read like any other."""
     ship_package(rows.sparkSession)
     out = T.StructType([rows.schema[k] for k in keys] + READ_RESULT_FIELDS)
-    arrow = _arrow_schema(out)
+    arrow = arrow_schema(out)
 
     def run(batches):
         return _read_batches(batches, area, keys, digest, arrow)
@@ -268,7 +269,7 @@ def _copy_batches(batches, area: Area, lake_root: str, keys: list[str], schema:
                     raise ValueError(f"unsafe lake key {key!r} in bucket {bucket!r}")
                 dst_fs, dst_root = filesystem(lake_root)
                 dst = posixpath.join(dst_root, bucket, key)
-                _atomic_write(dst_fs, dst, _read_chunks(src_fs, src))
+                atomic_write(dst_fs, dst, _read_chunks(src_fs, src))
                 sizes.append(_stat(dst_fs, dst))
                 errors.append(None)
             except Exception as exc:  # a failed copy fails only its own row
@@ -295,7 +296,7 @@ def copy_to_lake(rows: DataFrame, area: Area, lake_root: str, keys: list[str]) -
     """
     ship_package(rows.sparkSession)
     out = T.StructType([rows.schema[k] for k in keys] + COPY_RESULT_FIELDS)
-    arrow = _arrow_schema(out)
+    arrow = arrow_schema(out)
 
     def run(batches):
         return _copy_batches(batches, area, lake_root, keys, arrow)
@@ -305,9 +306,3 @@ def copy_to_lake(rows: DataFrame, area: Area, lake_root: str, keys: list[str]) -
 
 def _columns(keys: list[str], *needed: str) -> list[str]:
     return list(keys) + [c for c in needed if c not in keys]
-
-
-def _arrow_schema(schema: T.StructType) -> pa.Schema:
-    from lakeferry.sources.html_anchors import _arrow_type
-
-    return pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])

@@ -15,10 +15,8 @@ A failed request fails only its own row.
 
 from __future__ import annotations
 
-import hashlib
 import urllib.error
 import urllib.request
-import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +25,8 @@ from pyspark.sql import types as T
 
 from lakeferry.deploy import ship_package
 from lakeferry.operators.responses import is_ok
-from lakeferry.sources.storage import Area, _arrow_schema, _atomic_write, filesystem, write_payloads
+from lakeferry.sources.arrow_types import arrow_schema
+from lakeferry.sources.storage import Area, atomic_write, filesystem, write_payloads
 
 DEFAULT_TIMEOUT = 30.0
 
@@ -107,7 +106,7 @@ def _http_stage_batches(batches, area: Area, keys: list[str], timeout: float, sc
                     if ok and target is not None:
                         fs, p = filesystem(target)
                         try:
-                            size, digest = _atomic_write(fs, p, _http_chunks(response))
+                            size, digest = atomic_write(fs, p, _http_chunks(response))
                             written = True
                         except Exception as exc:
                             written, werr = False, f"{type(exc).__name__}: {exc}"
@@ -179,7 +178,7 @@ class HttpTransport:
                 T.StructField("write_error", T.StringType()),
             ]
         )
-        arrow = _arrow_schema(out)
+        arrow = arrow_schema(out)
         timeout = self.timeout
 
         def run(batches):
@@ -193,7 +192,7 @@ class HttpTransport:
         out = T.StructType(
             [T.StructField("url", T.StringType()), T.StructField("html", T.StringType()), T.StructField("error", T.StringType())]
         )
-        arrow = _arrow_schema(out)
+        arrow = arrow_schema(out)
         timeout = self.timeout
 
         def run(batches):
