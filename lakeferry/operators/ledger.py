@@ -125,13 +125,34 @@ def max_ledger_id(ledger: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
+def running_offsets(counts: DataFrame, order: list[str], count_col: str, partitions: int | None = None) -> DataFrame:
+    """Exclusive running sum of ``count_col`` in ``order``: for each row, the
+    total of all rows before it.
+
+    A distributed prefix sum: rows are range-partitioned on ``order``, each
+    partition sums its own rows, and the totals of earlier partitions (one
+    row per partition) are added.  No step sees all rows in one task.
+    """
+    n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = ranged.withColumn("_within", F.sum(count_col).over(local) - F.col(count_col))
+    totals = within.groupBy("_part").agg(F.sum(count_col).alias("_total"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    return within.join(F.broadcast(starts), "_part").select(
+        *[c for c in counts.columns], (F.col("_start") + F.col("_within")).alias("_offset")
+    )
+
+
 def assign_ids(accepted: DataFrame, base_id: int, order: list[str] | None = None) -> DataFrame:
     """Give rows ids ``base_id + 1, base_id + 2, ...`` in ``order``.
 
     The order's last column ranks links within a page and the others identify
-    the page.  Ranks within a page come from a partitioned window; page offsets
-    come from a running sum over per-page counts, one row per page, so no step
-    sorts all rows in one task.
+    the page.  Ranks within a page come from a window partitioned by page;
+    page offsets are a distributed running sum over per-page counts.  The
+    partition totals broadcast to that sum have one row per shuffle
+    partition, so their size is bounded by configuration, not by data.
     """
     order = order or REGISTRATION_ORDER
     page_key, link_key = order[:-1], order[-1]
@@ -139,8 +160,7 @@ def assign_ids(accepted: DataFrame, base_id: int, order: list[str] | None = None
         "_rank", F.row_number().over(Window.partitionBy(*page_key).orderBy(link_key))
     )
     per_page = accepted.groupBy(*page_key).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*page_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_page.select(*page_key, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    offsets = running_offsets(per_page, page_key, "_n").drop("_n")
     return (
         ranked.join(offsets, page_key)
         .withColumn("id", F.lit(int(base_id)) + F.col("_offset") + F.col("_rank"))

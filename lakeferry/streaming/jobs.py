@@ -15,7 +15,7 @@ from lakeferry.sources import tables
 from lakeferry.streaming.link_discovery import LinkDiscovery
 from lakeferry.streaming.outcome_counts import start_outcome_counts
 from lakeferry.streaming.sources import parquet_stream
-from lakeferry.streaming.status_stream import StatusStream, latest_ledger
+from lakeferry.streaming.status_stream import StatusStream, latest_ledger, start_status_stream
 
 
 def _stream_of(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -26,16 +26,10 @@ def _stream_of(spark: SparkSession, root: str, name: str, files_per_trigger: int
 def stream_status_updates(spark: SparkSession, root: str) -> DataFrame:
     """Status change events applied to the recorded ledger as they arrive."""
     ws = new_workspace(spark, RECORDED_STAGING_ROOT, "status-stream")
-    handler = StatusStream(ws.ledger_root, f"{ws.work_root}/event-state")
+    handler = StatusStream(ws.ledger_root)
     handler.seed(tables.file_ledger(spark, root))
     events = _stream_of(spark, root, "status_updates")
-    query = (
-        events.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", f"{ws.work_root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_status_stream(events, handler, f"{ws.work_root}/checkpoint").awaitTermination()
     return latest_ledger(spark, ws.ledger_root)
 
 

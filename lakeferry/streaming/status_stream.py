@@ -1,70 +1,66 @@
 """Applying status change events to the ledger as they arrive.
 
-The stream's state is the deciding event of every name seen so far
-(``name, updated_at, update_id, status, object_key``), kept as numbered
-snapshots.  A batch keeps, per name, the newest of the stored event and the
-batch's events, so an event older than one already applied never overrides it,
-whatever order events arrive in.  Only names whose deciding event changed are
-written into the ledger.  Snapshot numbers derive from the batch id, so a
-replayed batch is skipped.
+The deciding event of each name is the greatest by (updated_at, update_id).
+That is a streaming aggregation: Spark keeps one state row per name in the
+query's checkpoint and, in update mode, hands each micro-batch only the names
+whose deciding event changed.  An event older than one already applied
+cannot win the maximum, so late arrivals never override newer events, and a
+duplicate delivery changes nothing.  Each batch writes those names into a
+new ledger snapshot numbered from the batch id; a replayed batch whose
+snapshot exists is skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeferry.operators.ledger import apply_name_updates
-from lakeferry.sources.ledger_store import LedgerStore, SnapshotStore
+from lakeferry.sources.ledger_store import LedgerStore
 
-EVENT_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("update_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("object_key", T.StringType()),
-    ]
-)
+SEED_VERSION = 1
 
 
-def _latest(events: DataFrame) -> DataFrame:
-    order = F.struct("updated_at", "update_id")
-    best = F.max_by(F.struct("updated_at", "update_id", "status", "object_key"), order)
-    return events.groupBy("name").agg(best.alias("e")).select("name", "e.*")
+def deciding_events(events: DataFrame) -> DataFrame:
+    """Per name, the status and key of its greatest (updated_at, update_id)
+    event; works on a stream (stateful) and on a table alike."""
+    latest = F.max(F.struct("updated_at", "update_id", "status", "object_key"))
+    return events.groupBy("name").agg(latest.alias("_e")).select(
+        "name", F.struct(F.col("_e.status").alias("status"), F.col("_e.object_key").alias("object_key")).alias("_new")
+    )
 
 
 class StatusStream:
-    """``foreachBatch`` handler applying event batches to a ledger."""
+    """``foreachBatch`` handler writing changed deciding events into the ledger."""
 
-    def __init__(self, ledger_root: str, state_root: str):
+    def __init__(self, ledger_root: str):
         self.ledger_root = ledger_root
-        self.state_root = state_root
 
     def seed(self, ledger: DataFrame) -> None:
         store = LedgerStore(self.ledger_root)
-        if not store.is_complete(1):
-            store.write(ledger, 1)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ledgers = LedgerStore(self.ledger_root)
-        states = SnapshotStore(self.state_root, EVENT_STATE_SCHEMA)
-        version = int(batch_id) + 2
-        if ledgers.is_complete(version):
+        if not store.is_complete(SEED_VERSION):
+            store.write(ledger, SEED_VERSION)
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        store = LedgerStore(self.ledger_root)
+        version = SEED_VERSION + 1 + int(batch_id)
+        if store.is_complete(version):
             return
-        if states.is_complete(version - 1):
-            state = states.read(spark, version - 1)
-        else:
-            state = spark.createDataFrame([], EVENT_STATE_SCHEMA)
-        incoming = _latest(batch.select(*[f.name for f in EVENT_STATE_SCHEMA.fields]))
-        merged = _latest(state.unionByName(incoming))
-        _, new_state = states.write(merged, version)
-        changed = new_state.subtract(state)
-        decided = changed.select("name", F.struct("status", "object_key").alias("_new"))
-        ledger = ledgers.read(spark, version - 1)
-        ledgers.write(apply_name_updates(ledger, decided), version)
+        ledger = store.read(changed.sparkSession, version - 1)
+        store.write(apply_name_updates(ledger, changed), version)
+
+
+def start_status_stream(events: DataFrame, handler: StatusStream, checkpoint: str, available_now: bool = True):
+    """Start applying a stream of status events (update mode, no watermark:
+    names never expire)."""
+    writer = (
+        deciding_events(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+    return writer.start()
 
 
 def latest_ledger(spark: SparkSession, ledger_root: str) -> DataFrame:

@@ -115,3 +115,23 @@ def test_filter_prefix_empty_keeps_all(spark):
     assert L.filter_prefix(led, "").count() == 2
     assert L.filter_prefix(led, None).count() == 2
     assert L.filter_prefix(led, "a").where(F.col("id") == 1).count() == 1
+
+
+def test_running_offsets_across_many_partitions(spark):
+    from lakeferry.operators.ledger import running_offsets
+
+    counts = spark.createDataFrame([(d, p, (p * 7 + d) % 5 + 1) for d in range(3) for p in range(200)], "d int, p long, n long")
+    got = sorted((r.d, r.p, r.n, r._offset) for r in running_offsets(counts, ["d", "p"], "n", partitions=7).collect())
+    total = 0
+    for d, p, n, off in got:
+        assert off == total
+        total += n
+
+
+def test_assign_ids_many_pages_are_contiguous(spark):
+    rows = [(p, i, f"n{p}-{i}") for p in range(300) for i in (5, 2, 9) if (p + i) % 4]
+    df = spark.createDataFrame(rows, "page_id long, id int, name string").repartition(5)
+    got = sorted((r.id, r.page_id, r.name) for r in L.assign_ids(df, 1000).collect())
+    assert [g[0] for g in got] == list(range(1001, 1001 + len(rows)))
+    expected_order = sorted(rows, key=lambda r: (r[0], r[1]))
+    assert [g[2] for g in got] == [r[2] for r in expected_order]

@@ -98,3 +98,28 @@ def test_link_discovery_stream_equals_first_sightings(spark):
     expected = first_per_name(valid_links(tables.listing_pages(spark, root))).select("name", "page_id", "id", "url")
     got = stream_jobs.stream_link_discovery(spark, root)
     assert sorted(tuple(x) for x in got.collect()) == sorted(tuple(x) for x in expected.collect())
+
+
+def test_status_stream_in_several_batches_with_restart(spark, scratch):
+    from lakeferry.streaming.status_stream import StatusStream, latest_ledger, start_status_stream
+
+    root = data_dir("odd")
+    events = tables.status_updates(spark, root)
+    folder = os.path.join(scratch, "events")
+    # Deliver the events newest first, so late (older) events arrive after newer ones.
+    events.repartitionByRange(4, F.col("update_id").desc()).sortWithinPartitions(F.col("update_id").desc()).write.parquet(folder)
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".parquet"))
+    for i, f in enumerate(parts):
+        os.utime(os.path.join(folder, f), (1_600_000_000 + 10 * i,) * 2)
+    ledger_root = os.path.join(scratch, "ledger")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    handler = StatusStream(ledger_root)
+    handler.seed(tables.file_ledger(spark, root))
+    stream = parquet_stream(spark, folder, events.schema, files_per_trigger=1)
+    q = start_status_stream(stream, handler, checkpoint, available_now=False)
+    q.processAllAvailable()
+    q.stop()
+    stream = parquet_stream(spark, folder, events.schema, files_per_trigger=1)
+    start_status_stream(stream, handler, checkpoint).awaitTermination()
+    expected = update_status(tables.file_ledger(spark, root), events)
+    assert ledger_key(latest_ledger(spark, ledger_root).collect()) == ledger_key(expected.collect())
