@@ -57,6 +57,11 @@ class RunCounts:
         return spark.createDataFrame([(self.links, self.downloaded, self.uploaded)], RUN_COUNTS_SCHEMA)
 
 
+def record_counts(spark: SparkSession, counts: RunCounts, run_dir: str) -> None:
+    """Store a run's counts as a one-row table ``run_dir/run_counts``."""
+    counts.to_df(spark).write.mode("overwrite").parquet(f"{run_dir}/run_counts")
+
+
 @dataclass
 class RunResult:
     ledger: DataFrame
@@ -262,7 +267,9 @@ def download_to_staging(
     _, registered = store.write(conform_ledger(ledger).unionByName(conform_ledger(added)))
     classified, downloaded = download_stage(added, ws, transport, run_dir)
     _, after = store.write(conform_ledger(ledger).unionByName(classified))
-    return RunResult(after, RunCounts(links, downloaded, 0), rejects, added)
+    counts = RunCounts(links, downloaded, 0)
+    record_counts(pages.sparkSession, counts, run_dir)
+    return RunResult(after, counts, rejects, added)
 
 
 def publish_staged(ledger: DataFrame, settings: RunSettings, ws: Workspace, tag: str | None = None) -> RunResult:
@@ -271,7 +278,9 @@ def publish_staged(ledger: DataFrame, settings: RunSettings, ws: Workspace, tag:
     run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
     _, after_ledger, uploaded = publish_stage(ledger, settings, ws, run_dir)
     _, after = store.write(after_ledger)
-    return RunResult(after, RunCounts(0, 0, uploaded))
+    counts = RunCounts(0, 0, uploaded)
+    record_counts(ledger.sparkSession, counts, run_dir)
+    return RunResult(after, counts)
 
 
 def ingest_run(
@@ -304,8 +313,10 @@ def ingest_run(
     notify("download")
     _, published, uploaded = publish_stage(downloaded_ledger, settings, ws, run_dir)
     _, final = store.write(published, v[2])
+    counts = RunCounts(n_links, downloaded, uploaded)
+    record_counts(pages.sparkSession, counts, run_dir)
     notify("publish")
-    return RunResult(final, RunCounts(n_links, downloaded, uploaded), rejects, added)
+    return RunResult(final, counts, rejects, added)
 
 
 def replay_runs(

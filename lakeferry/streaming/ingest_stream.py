@@ -32,7 +32,9 @@ def batch_versions(batch_id: int) -> tuple[int, int, int]:
 class StreamIngest:
     """``foreachBatch`` handler running one ingestion per micro-batch.
 
-    ``on_batch(batch_id, counts)`` is called after each batch and
+    Each batch's run counts are stored with its stage tables
+    (``<work_root>/batch-<id>/run_counts``).  ``on_batch(batch_id, counts)``
+    is called after each batch and
     ``on_stage(batch_id, stage)`` after each of its stages, e.g. for progress
     reporting.
     """
@@ -74,8 +76,6 @@ class StreamIngest:
             versions=versions,
             after_stage=(lambda stage: self.on_stage(int(batch_id), stage)) if self.on_stage else None,
         )
-        counts_path = f"{self.ws.work_root}/run_counts/batch_id={int(batch_id)}"
-        result.counts.to_df(batch.sparkSession).write.mode("overwrite").parquet(counts_path)
         if self.on_batch is not None:
             self.on_batch(int(batch_id), result.counts)
 
