@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.urls import url_host
 from lakeferry.operators.links import valid_links
+from lakeferry.operators.sequences import number_within
 
 
 def good_captures(pages: DataFrame) -> DataFrame:
@@ -62,44 +63,36 @@ def listing_changes(pages: DataFrame) -> DataFrame:
     """Between consecutive good captures of a URL (by fetched_at, then page_id),
     how many distinct names appear and disappear.
 
-    Captures of a URL are numbered 1, 2, ... in order.  A name present in
-    capture ``k`` is added there unless it was in capture ``k - 1``, and is
-    removed at ``k + 1`` unless it is in capture ``k + 1``; both follow from
-    the name's previous and next appearance, one window over (url, name).
-    The pages are scanned once and no capture's names are gathered in a row.
+    Captures of a URL are numbered 1, 2, ... in order, with a distributed
+    numbering so that a listing holding most of the captures is not numbered
+    in one task.  A name in capture ``k`` is added there unless (url, name,
+    k - 1) exists, and removed at ``k + 1`` unless (url, name, k + 1) exists:
+    anti-joins on (url, name, capture number), which are unique triples, so
+    no name or listing skews them.  Pages are scanned once.
     """
     good = good_captures(pages)
-    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    seq = good.select(
-        "page_id", "url", "fetched_at", F.row_number().over(order).alias("k"), F.count(F.lit(1)).over(Window.partitionBy("url")).alias("last_k")
-    )
+    meta = number_within(good.select("page_id", "url", "fetched_at"), ["url"], ["fetched_at", "page_id"], "k")
+    last = meta.groupBy("url").agg(F.max("k").alias("last_k"))
+    seq = meta.join(last, "url")
     names = valid_links(good).select("page_id", "name").distinct()
     seen = names.join(seq.select("page_id", "url", "k", "last_k"), "page_id")
-    by_name = Window.partitionBy("url", "name").orderBy("k")
-    marks = seen.select(
-        "url",
-        "k",
-        "last_k",
-        F.lag("k").over(by_name).alias("prev_k"),
-        F.lead("k").over(by_name).alias("next_k"),
-    )
-    is_added = (F.col("k") > 1) & (F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k") - 1))
-    is_removed = (F.col("k") < F.col("last_k")) & (F.col("next_k").isNull() | (F.col("next_k") != F.col("k") + 1))
-    effects = marks.select(
-        "url",
-        F.explode(
-            F.array(
-                F.struct(F.col("k").alias("k"), is_added.cast("int").alias("a"), F.lit(0).alias("r")),
-                F.struct((F.col("k") + 1).alias("k"), F.lit(0).alias("a"), is_removed.cast("int").alias("r")),
-            )
-        ).alias("e"),
+    triples = seen.select("url", "name", "k")
+    added = (
+        seen.where(F.col("k") > 1)
+        .join(triples.withColumn("k", F.col("k") + 1), ["url", "name", "k"], "left_anti")
+        .groupBy("url", "k")
+        .agg(F.count(F.lit(1)).alias("added"))
     )
-    counts = effects.groupBy("url", F.col("e.k").alias("k")).agg(
-        F.sum("e.a").alias("added"), F.sum("e.r").alias("removed")
+    removed = (
+        seen.where(F.col("k") < F.col("last_k"))
+        .join(triples.withColumn("k", F.col("k") - 1), ["url", "name", "k"], "left_anti")
+        .groupBy("url", (F.col("k") + 1).alias("k"))
+        .agg(F.count(F.lit(1)).alias("removed"))
     )
     return (
         seq.where(F.col("k") > 1)
-        .join(counts, ["url", "k"], "left")
+        .join(added, ["url", "k"], "left")
+        .join(removed, ["url", "k"], "left")
         .select(
             "page_id",
             "url",

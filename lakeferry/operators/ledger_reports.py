@@ -11,6 +11,7 @@ from lakeferry.functions.time import ntz_literal
 from lakeferry.schemas import ERROR, LEDGER_COLUMNS, MISSING, STAGED, UPLOADED
 from lakeferry.operators.ledger import staged_files
 from lakeferry.operators.links import valid_links
+from lakeferry.operators.sequences import number_within, with_neighbors
 
 LEDGER_STATUS_SUMMARY_SQL = """
 SELECT status, count(*) AS rows, count(DISTINCT name) AS names
@@ -206,17 +207,19 @@ def ledger_lake_reconcile(ledger: DataFrame, objects: DataFrame, listing: DataFr
 def status_history(updates: DataFrame) -> DataFrame:
     """Each name's status intervals from change events.  Repeated deliveries
     (equal name, status, key and time) count once; events order by updated_at,
-    then update_id; the last interval is open and current."""
+    then update_id; the last interval is open and current.  Positions within a
+    name come from a distributed numbering, so a name with very many events
+    is still spread over many tasks."""
     events = updates.groupBy("name", "status", "object_key", "updated_at").agg(F.min("update_id").alias("update_id"))
-    w = Window.partitionBy("name").orderBy("updated_at", "update_id")
-    nxt = F.lead("updated_at").over(w)
-    return events.select(
+    numbered = number_within(events, ["name"], ["updated_at", "update_id"], "seq")
+    linked = with_neighbors(numbered, ["name"], "seq", ["updated_at"])
+    return linked.select(
         "name",
         F.col("updated_at").alias("valid_from"),
-        nxt.alias("valid_to"),
+        F.col("next_updated_at").alias("valid_to"),
         "status",
         "object_key",
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        F.col("next_updated_at").isNull().alias("is_current"),
     )
 
 
