@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 from dataclasses import dataclass, replace
 
@@ -77,11 +78,18 @@ class Workspace:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local-mode session without it
+    (one machine, as in tests) gets a fresh scratch folder, which is then set
+    as the session's checkpoint folder."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs with state need a shared folder")
-    return folder.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_workspace(spark: SparkSession, staging_root: str, name: str = "lakeferry") -> Workspace:
