@@ -248,3 +248,45 @@ def changed_urls(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     held = registered.where(F.col("url").isNotNull()).distinct()
     return pairs.join(held, ["name", "url"], "left_anti")
+
+
+STAGING_FOOTPRINT_SQL = """
+SELECT l.status, count(DISTINCT s.staging_path) AS files, sum(s.length) AS bytes
+FROM (SELECT DISTINCT status, staging_path FROM file_ledger WHERE staging_path IS NOT NULL) l
+JOIN (SELECT staging_path, max(length) AS length FROM staging_listing GROUP BY staging_path) s
+  ON s.staging_path = l.staging_path
+GROUP BY l.status
+"""
+
+
+def staging_footprint(ledger: DataFrame, listing: DataFrame) -> DataFrame:
+    """Staging space held per ledger status: distinct listed files that rows
+    of that status point to, and their bytes.  Staged files are kept after
+    publishing, so 'uploaded', 'error' and 'missing' rows show what a cleanup
+    could reclaim."""
+    files = listing.groupBy("staging_path").agg(F.max("length").alias("length"))
+    held = ledger.where(F.col("staging_path").isNotNull()).select("status", "staging_path").distinct()
+    return (
+        held.join(files, "staging_path")
+        .groupBy("status")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"))
+    )
+
+
+RECLAIMABLE_STAGING_SQL = """
+SELECT s.staging_path, max(s.length) AS length
+FROM staging_listing s JOIN file_ledger l ON l.staging_path = s.staging_path
+GROUP BY s.staging_path
+HAVING bool_and(coalesce(l.status = 'uploaded', false))
+"""
+
+
+def reclaimable_staging(ledger: DataFrame, listing: DataFrame) -> DataFrame:
+    """Staged files every ledger row of which is already 'uploaded': their
+    bytes are in the lake, so the staged copy can be removed."""
+    uploaded = F.coalesce(F.col("status") == UPLOADED, F.lit(False))
+    refs = ledger.where(F.col("staging_path").isNotNull()).groupBy("staging_path").agg(
+        F.bool_and(uploaded).alias("_all_uploaded")
+    )
+    files = listing.groupBy("staging_path").agg(F.max("length").alias("length"))
+    return files.join(refs.where("_all_uploaded").select("staging_path"), "staging_path").select("staging_path", "length")

@@ -93,6 +93,14 @@ def ledger_lake_reconcile(spark: SparkSession, root: str, bucket: str = RECORDED
     )
 
 
+def staging_footprint(spark: SparkSession, root: str) -> DataFrame:
+    return reports.staging_footprint(tables.file_ledger(spark, root), tables.staging_listing(spark, root))
+
+
+def reclaimable_staging(spark: SparkSession, root: str) -> DataFrame:
+    return reports.reclaimable_staging(tables.file_ledger(spark, root), tables.staging_listing(spark, root))
+
+
 def staging_orphans(spark: SparkSession, root: str) -> DataFrame:
     return reports.staging_orphans(tables.staging_listing(spark, root), tables.file_ledger(spark, root))
 

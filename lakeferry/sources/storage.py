@@ -32,9 +32,12 @@ CHUNK_BYTES = 1 << 20
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    """A pyarrow filesystem and the path within it for ``uri``."""
+    """A pyarrow filesystem and the path within it for ``uri``.  Spark's
+    ``s3a://`` and ``s3n://`` schemes name the same storage as ``s3://``."""
     if uri.startswith("file:"):
         uri = "/" + uri[len("file:"):].lstrip("/")
+    elif uri.startswith(("s3a://", "s3n://")):
+        uri = "s3://" + uri[len("s3a://"):]
     return pafs.FileSystem.from_uri(uri)
 
 

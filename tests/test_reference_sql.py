@@ -27,6 +27,8 @@ CASES = [
     (ledger_jobs.duplicate_ledger_names, ledger_reports.DUPLICATE_LEDGER_NAMES_SQL),
     (ledger_jobs.dedupe_ledger, ledger_reports.DEDUPE_LEDGER_SQL),
     (ledger_jobs.staging_orphans, ledger_reports.STAGING_ORPHANS_SQL),
+    (ledger_jobs.staging_footprint, ledger_reports.STAGING_FOOTPRINT_SQL),
+    (ledger_jobs.reclaimable_staging, ledger_reports.RECLAIMABLE_STAGING_SQL),
     (ledger_jobs.match_staged, ledger_reports.MATCH_STAGED_SQL),
     (ledger_jobs.stale_staged, ledger_reports.STALE_STAGED_SQL),
     (ledger_jobs.daily_registrations, ledger_reports.DAILY_REGISTRATIONS_SQL),
