@@ -79,10 +79,11 @@ def materialize(df: DataFrame, path: str) -> tuple[DataFrame, bool]:
     """Write ``df`` to ``path`` unless a complete copy is there; returns the
     table read back and whether it was written now."""
     spark = df.sparkSession
+    reader = spark.read.schema(df.schema)
     if _complete(path):
-        return spark.read.parquet(path), False
+        return reader.parquet(path), False
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), True
+    return reader.parquet(path), True
 
 
 def _metric(obs: Observation, name: str, fresh: bool, fallback: DataFrame | None = None, expr: Column | None = None) -> int:
@@ -147,6 +148,8 @@ def download_stage(added: DataFrame, ws: Workspace, transport, run_dir: str) ->
     """Fetch added rows with a safe name and stage successful bodies.  Returns
     the added rows with their new status and the number downloaded."""
     to_fetch = added.where(F.col("status") == STAGED).select("id", "url", "staging_path")
+    if not _complete(f"{run_dir}/downloads") and to_fetch.isEmpty():
+        return conform_ledger(added), 0
     ws.staging.ensure()
     obs = Observation("downloads")
     fetched = transport.fetch_to_staging(to_fetch, ws.staging, ["id"])
@@ -200,6 +203,9 @@ def publish_outcome() -> Column:
     )
 
 
+PUBLISH_OUTCOME_SCHEMA = "name string, rows bigint, status string, object_key string, size bigint"
+
+
 def publish_stage(ledger: DataFrame, settings: RunSettings, ws: Workspace, run_dir: str) -> tuple[DataFrame, DataFrame, int]:
     """Copy the run's candidates to the lake, one copy per name.  Returns
     ``(outcomes, ledger_after, uploaded_rows)``; outcomes are per name:
@@ -213,6 +219,9 @@ def publish_stage(ledger: DataFrame, settings: RunSettings, ws: Workspace, run_d
         "name", "rows", "_c.staging_path", F.lit(settings.bucket).alias("bucket"), "_c.object_key"
     )
     ensure_bucket(ws.lake_root, settings.bucket)
+    if not _complete(f"{run_dir}/publishes") and candidates.isEmpty():
+        none = ledger.sparkSession.createDataFrame([], PUBLISH_OUTCOME_SCHEMA)
+        return none, ledger, 0
     copied = copy_to_lake(jobs, ws.staging, ws.lake_root, ["name", "rows", "object_key"])
     status = publish_outcome()
     shaped = copied.select(
