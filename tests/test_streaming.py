@@ -123,3 +123,51 @@ def test_status_stream_in_several_batches_with_restart(spark, scratch):
     start_status_stream(stream, handler, checkpoint).awaitTermination()
     expected = update_status(tables.file_ledger(spark, root), events)
     assert ledger_key(latest_ledger(spark, ledger_root).collect()) == ledger_key(expected.collect())
+
+
+def _split_by(df, column, folder, files):
+    df.repartitionByRange(files, column).sortWithinPartitions(column).write.parquet(folder)
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".parquet"))
+    for i, f in enumerate(parts):
+        os.utime(os.path.join(folder, f), (1_600_000_000 + 10 * i,) * 2)
+
+
+def test_outcome_counts_over_several_batches_with_restart(spark, scratch):
+    from lakeferry.streaming.outcome_counts import start_outcome_counts
+
+    root = data_dir("odd")
+    r = tables.http_responses(spark, root)
+    folder = os.path.join(scratch, "responses")
+    _split_by(r, "response_id", folder, 4)
+    result, checkpoint = os.path.join(scratch, "result"), os.path.join(scratch, "checkpoint")
+    q = start_outcome_counts(parquet_stream(spark, folder, r.schema, files_per_trigger=1), result, checkpoint, available_now=False)
+    q.processAllAvailable()
+    q.stop()
+    start_outcome_counts(parquet_stream(spark, folder, r.schema, files_per_trigger=1), result, checkpoint).awaitTermination()
+    expected = r.groupBy(utc_date(F.col("requested_at")).alias("day"), outcome_class().alias("outcome")).count()
+    got = spark.read.parquet(result)
+    assert sorted(tuple(x) for x in got.collect()) == sorted(tuple(x) for x in expected.collect())
+
+
+def test_link_discovery_over_several_batches_with_restart(spark, scratch):
+    from lakeferry.streaming.link_discovery import LinkDiscovery
+
+    root = data_dir("sf0.001")
+    pages = tables.listing_pages(spark, root)
+    folder = os.path.join(scratch, "pages")
+    _split_by(pages, "page_id", folder, 3)
+    handler = LinkDiscovery(os.path.join(scratch, "sightings"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    def start():
+        stream = parquet_stream(spark, folder, pages.schema, files_per_trigger=1)
+        return stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+
+    q = start().trigger(processingTime="0 seconds").start()
+    q.processAllAvailable()
+    q.stop()
+    first_file = sorted(f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".parquet"))[0]
+    handler(spark.read.schema(pages.schema).parquet(os.path.join(folder, first_file)), 0)
+    start().trigger(availableNow=True).start().awaitTermination()
+    expected = first_per_name(valid_links(pages)).select("name", "page_id", "id", "url")
+    assert sorted(tuple(x) for x in handler.result(spark).collect()) == sorted(tuple(x) for x in expected.collect())
