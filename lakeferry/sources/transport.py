@@ -37,6 +37,24 @@ FETCH_RESULT_FIELDS = [
 ]
 
 
+# Largest id set broadcast to pick stored rows without shuffling their payloads:
+# 2 million 8-byte ids, about 16 MB.
+BROADCAST_ID_LIMIT = 2_000_000
+
+
+def pick_by_ids(stored: DataFrame, ids: DataFrame, id_col: str, limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """Rows of ``stored`` whose ``id_col`` is in ``ids``.
+
+    ``ids`` should be materialized (checkpointed), since it is counted first:
+    up to ``limit`` ids are broadcast, so the payload columns of ``stored``
+    are only scanned and filtered where they lie; beyond it the semi-join
+    shuffles both sides.
+    """
+    ids = ids.select(id_col)
+    small = ids.count() <= limit
+    return stored.join(F.broadcast(ids) if small else ids, id_col, "left_semi")
+
+
 def latest_per_url(stored: DataFrame, time_col: str, id_col: str) -> DataFrame:
     """``url -> id`` of the latest stored row per URL (greatest time, then id).
     Only keys are aggregated; bodies are joined back afterwards."""
@@ -57,9 +75,8 @@ class ArchiveTransport:
         ok, body`` (all NULL when the archive has none for the URL)."""
         wanted = requests.select("url").distinct()
         keys = latest_per_url(self.responses.join(wanted, "url", "left_semi"), "requested_at", "response_id")
-        bodies = self.responses.select("response_id", "status_code", "error", "body").join(
-            keys.select("response_id"), "response_id", "left_semi"
-        )
+        keys = keys.checkpoint(eager=True)
+        bodies = pick_by_ids(self.responses.select("response_id", "status_code", "error", "body"), keys, "response_id")
         served = keys.join(bodies, "response_id").select(
             "url", "status_code", "error", F.coalesce(is_ok(), F.lit(False)).alias("ok"), "body"
         )
@@ -223,7 +240,8 @@ class PageArchive:
         (greatest fetched_at, then page_id); html only for a 2xx capture."""
         wanted = seeds.select("url").distinct()
         keys = latest_per_url(self.captures.join(wanted, "url", "left_semi"), "fetched_at", "page_id")
-        caps = self.captures.select("page_id", "http_status", "html").join(keys.select("page_id"), "page_id", "left_semi")
+        keys = keys.checkpoint(eager=True)
+        caps = pick_by_ids(self.captures.select("page_id", "http_status", "html"), keys, "page_id")
         got = keys.join(caps, "page_id")
         status, html = F.col("http_status"), F.col("html")
         return wanted.join(got, "url", "left").select(
