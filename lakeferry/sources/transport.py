@@ -70,16 +70,29 @@ class ArchiveTransport:
     def __init__(self, responses: DataFrame):
         self.responses = responses
 
-    def served(self, requests: DataFrame) -> DataFrame:
+    def served(self, requests: DataFrame, digest_only: bool = False) -> DataFrame:
         """Requests with the archive's served response: ``status_code, error,
-        ok, body`` (all NULL when the archive has none for the URL)."""
+        ok, body`` (all NULL when the archive has none for the URL).  With
+        ``digest_only`` the body is replaced by its ``length`` and ``sha256``
+        (for ok responses), computed before any body would move."""
         wanted = requests.select("url").distinct()
         keys = latest_per_url(self.responses.join(wanted, "url", "left_semi"), "requested_at", "response_id")
         keys = keys.checkpoint(eager=True)
         bodies = pick_by_ids(self.responses.select("response_id", "status_code", "error", "body"), keys, "response_id")
-        served = keys.join(bodies, "response_id").select(
-            "url", "status_code", "error", F.coalesce(is_ok(), F.lit(False)).alias("ok"), "body"
-        )
+        ok = F.coalesce(is_ok(), F.lit(False))
+        if digest_only:
+            body = F.coalesce(F.col("body"), F.lit(b""))
+            bodies = bodies.select(
+                "response_id",
+                "status_code",
+                "error",
+                F.when(ok, F.length(body).cast("bigint")).alias("length"),
+                F.when(ok, F.sha2(body, 256)).alias("sha256"),
+            )
+            payload = ["length", "sha256"]
+        else:
+            payload = ["body"]
+        served = keys.join(bodies, "response_id").select("url", "status_code", "error", ok.alias("ok"), *payload)
         return requests.join(served, "url", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
 
     def fetch_to_staging(self, requests: DataFrame, area: Area, keys: list[str]) -> DataFrame:
@@ -260,12 +273,5 @@ def fetch_pages(seeds: DataFrame, transport) -> DataFrame:
 def fetch_files(requests: DataFrame, transport: ArchiveTransport) -> DataFrame:
     """GET each request's ``url``: adds ``ok`` and, when ok, the body's
     ``length`` (0 for an empty body) and lower-case hex ``sha256``."""
-    got = transport.served(requests)
-    ok = F.col("ok")
-    body = F.coalesce(F.col("body"), F.lit(b""))
-    return got.select(
-        *requests.columns,
-        "ok",
-        F.when(ok, F.length(body).cast("bigint")).alias("length"),
-        F.when(ok, F.sha2(body, 256)).alias("sha256"),
-    )
+    got = transport.served(requests, digest_only=True)
+    return got.select(*requests.columns, "ok", "length", "sha256")
