@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m lakeferry`` or ``python -m lakeferry``.
+"""Command line: ``python -m lakeferry ...``, or ``spark-submit
+lakeferry/__main__.py ...`` with the package installed on the executors.
 
     lakeferry ingest   --pages P --ledger L --staging S --lake K --work W [run settings]
     lakeferry backfill --pages P --ledger L --staging S --lake K --work W [run settings]
