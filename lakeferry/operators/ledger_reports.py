@@ -143,7 +143,7 @@ def daily_registrations(ledger: DataFrame) -> DataFrame:
 LAKE_INVENTORY_SUMMARY_SQL = """
 SELECT bucket,
        CASE WHEN strpos(object_key, '/') > 0 THEN split_part(object_key, '/', 1) ELSE '' END AS prefix,
-       count(*) AS objects, sum(size) AS bytes, max(last_modified) AS last_modified
+       count(*) AS objects, CAST(sum(size) AS BIGINT) AS bytes, max(last_modified) AS last_modified
 FROM lake_objects GROUP BY 1, 2
 """
 
@@ -251,7 +251,7 @@ def changed_urls(pages: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 STAGING_FOOTPRINT_SQL = """
-SELECT l.status, count(DISTINCT s.staging_path) AS files, sum(s.length) AS bytes
+SELECT l.status, count(DISTINCT s.staging_path) AS files, CAST(sum(s.length) AS BIGINT) AS bytes
 FROM (SELECT DISTINCT status, staging_path FROM file_ledger WHERE staging_path IS NOT NULL) l
 JOIN (SELECT staging_path, max(length) AS length FROM staging_listing GROUP BY staging_path) s
   ON s.staging_path = l.staging_path

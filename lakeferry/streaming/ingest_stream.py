@@ -69,7 +69,7 @@ class StreamIngest:
         result = ingest_run(
             batch,
             ledger,
-            self.settings.with_run_ts(self.settings.run_ts),
+            self.settings,
             self.ws,
             self.transport,
             tag=f"batch-{int(batch_id):010d}",
