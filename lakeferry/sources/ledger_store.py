@@ -37,27 +37,32 @@ class SnapshotStore:
     def _conform(self, df: DataFrame) -> DataFrame:
         return df
 
-    def _versions(self) -> list[tuple[int, bool]]:
+    def _numbers(self) -> list[int]:
+        """Snapshot numbers present, complete or not (one folder listing)."""
         fs, base = filesystem(self.root)
         fs.create_dir(base, recursive=True)
         found = []
         for info in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
             m = _SNAPSHOT.match(posixpath.basename(info.path))
             if info.type == pafs.FileType.Directory and m:
-                done = fs.get_file_info(posixpath.join(info.path, "_SUCCESS")).type == pafs.FileType.File
-                found.append((int(m.group(1)), done))
+                found.append(int(m.group(1)))
         return sorted(found)
 
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
-    def latest_version(self) -> int | None:
-        """Number of the latest complete snapshot, or None."""
-        complete = [v for v, done in self._versions() if done]
-        return complete[-1] if complete else None
-
     def is_complete(self, version: int) -> bool:
-        return (version, True) in self._versions()
+        fs, base = filesystem(self.path(version))
+        return fs.get_file_info(posixpath.join(base, "_SUCCESS")).type == pafs.FileType.File
+
+    def latest_version(self) -> int | None:
+        """Number of the latest complete snapshot, or None.  Completeness is
+        checked from the newest down, so the cost does not grow with the
+        number of old snapshots."""
+        for v in reversed(self._numbers()):
+            if self.is_complete(v):
+                return v
+        return None
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The ledger at ``version`` (default: latest complete), or an empty
@@ -77,8 +82,8 @@ class SnapshotStore:
         """
         spark = table.sparkSession
         if version is None:
-            existing = self._versions()
-            version = (existing[-1][0] + 1) if existing else 1
+            existing = self._numbers()
+            version = (existing[-1] + 1) if existing else 1
         elif self.is_complete(version):
             return version, self.read(spark, version)
         self._conform(table).write.mode("overwrite").parquet(self.path(version))

@@ -66,3 +66,22 @@ def test_rows_sharing_a_key_get_one_object(spark, scratch):
     )
     got = {r.id: (r.object_key, r.size) for r in copy_objects(rows, RunSettings(bucket="bkt"), ws, os.path.join(scratch, "copies")).collect()}
     assert got == {1: ("raw/a.zip", 5), 2: ("raw/a.zip", 5), 3: ("raw/b.zip", 7)}
+
+
+def test_ledger_store_reads_latest_complete_snapshot(spark, scratch):
+    from lakeferry.schemas import LEDGER_SCHEMA
+    from lakeferry.sources.ledger_store import LedgerStore, open_ledger
+
+    root = os.path.join(scratch, "ledger")
+    assert open_ledger(spark, root).count() == 0 and os.path.isdir(root)
+    store = LedgerStore(root)
+    rows = [(1, "a", "u", None, "staged", None, None)]
+    v1, _ = store.write(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    # A later snapshot that a stopped writer left without its commit marker.
+    os.makedirs(os.path.join(root, "v00000002"))
+    assert store.latest_version() == v1 == 1
+    assert [r.id for r in open_ledger(spark, root).collect()] == [1]
+    v3, _ = store.write(spark.createDataFrame(rows + [(2, "b", "u", None, "error", None, None)], LEDGER_SCHEMA))
+    assert v3 == 3 and sorted(r.id for r in open_ledger(spark, root).collect()) == [1, 2]
+    same, snap = store.write(spark.createDataFrame([], LEDGER_SCHEMA), version=3)
+    assert same == 3 and snap.count() == 2
