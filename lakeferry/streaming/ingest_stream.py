@@ -32,6 +32,9 @@ def batch_versions(batch_id: int) -> tuple[int, int, int]:
 class StreamIngest:
     """``foreachBatch`` handler running one ingestion per micro-batch.
 
+    Snapshot numbers derive from batch ids, so ``ws.ledger_root`` must belong
+    to this stream alone; ``seed`` copies the starting ledger into it.
+
     Each batch's run counts are stored with its stage tables
     (``<work_root>/batch-<id>/run_counts``).  ``on_batch(batch_id, counts)``
     is called after each batch and
