@@ -101,3 +101,18 @@ def test_backfill_matches_daily_sequential_runs(spark, scratch):
             by_day[day], ledger, responses, listed, replace(settings, run_ts=run_ts), staged, RECORDED_STAGING_ROOT
         )
     assert ledger_key(result.ledger.collect()) == ledger_key(ledger)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_publish_half_matches_model(spark, scratch, scale):
+    root = data_dir(scale)
+    settings = recorded_run(tables.ingest_runs(spark, root), 3)
+    ws = workspace(scratch)
+    fill_staging_from_listing(spark, root, ws)
+    result = ingest.publish_staged(tables.file_ledger(spark, root), settings, ws)
+    listed = {r["staging_path"] for r in rows(root, "staging_listing")}
+    expected, counts, _ = sequential_model.run(
+        [], rows(root, "file_ledger"), [], listed, settings, set(), RECORDED_STAGING_ROOT
+    )
+    assert ledger_key(result.ledger.collect()) == ledger_key(expected)
+    assert result.counts.uploaded == counts[2]
