@@ -16,7 +16,7 @@ from lakeferry.functions.text import clean_text
 from lakeferry.functions.urls import normalize_href, page_origin
 from lakeferry.sources.html_anchors import extract_anchors
 
-# Link ids the reference job takes when no range is configured.
+# Inclusive range of link ids a run takes when none is configured.
 DEFAULT_START_ID = 1
 DEFAULT_END_ID = 1000
 
