@@ -13,6 +13,9 @@ Sub-packages:
 * ``sources``    - table readers, the HTML anchor scanner, transports and file I/O.
 * ``plans``      - end-to-end batch jobs composed from the operators.
 * ``streaming``  - Structured Streaming versions of the jobs.
+
+``python -m lakeferry`` runs an ingestion, a backfill or a report from the
+command line.
 """
 
 __version__ = "0.1.0"
