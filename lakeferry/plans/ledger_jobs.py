@@ -11,7 +11,7 @@ from lakeferry.functions.paths import staging_path as staging_path_expr
 from lakeferry.operators import ledger as ledger_ops
 from lakeferry.operators import ledger_reports as reports
 from lakeferry.operators.runs import filter_prefix_per_run, object_key_per_run, publish_candidates_per_run
-from lakeferry.plans.ingest import materialize, publish_candidates as run_candidates
+from lakeferry.plans.ingest import publish_candidates as run_candidates
 from lakeferry.settings import (
     RECORDED_BUCKET,
     RECORDED_STAGING_ROOT,
@@ -176,11 +176,6 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_strings(spark, path, ledger.columns)
 
 
-def materialized(df: DataFrame, path: str) -> DataFrame:
-    out, _ = materialize(df, path)
-    return out
-
-
 OPEN_LEDGER_SQL = """
 SELECT id, name, url, download_date, status, staging_path, object_key FROM file_ledger
 """
