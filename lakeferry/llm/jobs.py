@@ -10,6 +10,7 @@ from lakeferry.llm.decontamination import find_items
 from lakeferry.llm.mixing import fair_queue
 from lakeferry.llm.quality_classifier import score_quality, train_quality
 from lakeferry.llm.quality_rules import learn_rules, text_counts, unpack_counts, verdict
+from lakeferry.llm.repeats import Windows, remove_repeats
 from lakeferry.llm.secret_scan import scan_secrets
 from lakeferry.llm.sharding import assign_shards
 from lakeferry.llm.simhash import fingerprints, near_duplicates
@@ -114,3 +115,26 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(prints).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+# Windows of repeated passages: words with the grams that file them, and bytes.
+WORD_WINDOWS = Windows(words=True, size=20, gram=6)
+BYTE_WINDOWS = Windows(words=False, size=100, gram=20)
+
+def _removed():
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.begin)
+
+
+def without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 20-word passages that occur earlier."""
+    return remove_repeats(read_table(spark, root, "documents"), WORD_WINDOWS).select(
+        "doc_id", F.col("size").alias("n_words"), _removed().alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 100-byte strings that occur earlier."""
+    return remove_repeats(read_table(spark, root, "documents"), BYTE_WINDOWS).select(
+        "doc_id", F.col("size").alias("n_bytes"), _removed().alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
