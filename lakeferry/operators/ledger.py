@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeferry.sources.stored import store
 from lakeferry.functions.like import matches_prefix
 from lakeferry.functions.paths import is_safe_name, staging_path
 from lakeferry.functions.time import ntz_literal
@@ -42,9 +43,10 @@ def conform_ledger(df: DataFrame) -> DataFrame:
 
 
 def ledger_names(ledger: DataFrame) -> DataFrame:
-    """Distinct non-NULL ledger names.  Aggregating first keeps a name that is
-    registered many times from skewing the join that follows."""
-    return ledger.select("name").where(F.col("name").isNotNull()).distinct()
+    """Non-NULL ledger names.  Repeats are left in: a semi or anti join does not
+    need them removed, and without an aggregate below it Spark can split a name
+    that very many links carry."""
+    return ledger.select("name").where(F.col("name").isNotNull())
 
 
 def known_links(links: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -131,10 +133,11 @@ def running_offsets(counts: DataFrame, order: list[str], count_col: str, partiti
 
     A distributed prefix sum: rows are range-partitioned on ``order``, each
     partition sums its own rows, and the totals of earlier partitions (one
-    row per partition) are added.  No step sees all rows in one task.
+    row per partition) are added.  No step sees all rows in one task.  The
+    partitioned rows are stored once, so all steps see the same boundaries.
     """
     n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = store(counts.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "ranges")
     local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = ranged.withColumn("_within", F.sum(count_col).over(local) - F.col(count_col))
     totals = within.groupBy("_part").agg(F.sum(count_col).alias("_total"))

@@ -7,7 +7,8 @@ operators split such keys:
 * ``number_within`` range-partitions on (key, order).  Range partitioning
   splits a large key over several partitions.  Rows are numbered inside each
   partition, and each partition adds how many rows of the same key came in
-  earlier partitions: at most one small row per partition per key.
+  earlier partitions: at most one small row per partition per key.  The
+  partitioned rows are stored once, so both steps see the same boundaries.
 * ``with_neighbors`` joins rows to the rows at position - 1 and + 1 of the
   same key.  (key, position) pairs are unique, so the joins are not skewed.
 """
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.sources.stored import store
+
 
 def number_within(
     df: DataFrame, key: list[str], order: list[str], name: str = "seq", partitions: int | None = None
@@ -24,7 +27,7 @@ def number_within(
     """Add ``name``: the 1-based position of each row within its key in
     ``order`` (which must be unique within the key)."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *key, *order).withColumn("_part", F.spark_partition_id())
+    ranged = store(df.repartitionByRange(n, *key, *order).withColumn("_part", F.spark_partition_id()), "ranges")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *key).orderBy(*order)))
     counts = ranged.groupBy("_part", *key).agg(F.count(F.lit(1)).alias("_c"))
     earlier = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,5 +1,10 @@
 """Distributed positions and neighbours within a key."""
 
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from lakeferry.operators.ledger import running_offsets
 from lakeferry.operators.sequences import number_within, with_neighbors
 
 
@@ -18,3 +23,21 @@ def test_neighbors_within_key(spark):
     )
     got = {(r.key, r.seq): (r.prev_v, r.next_v) for r in with_neighbors(df, ["key"], "seq", ["v"]).collect()}
     assert got == {("a", 1): (None, 20), ("a", 2): (10, 30), ("a", 3): (20, None), ("b", 1): (None, None)}
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_large_tables_are_numbered_without_loss(spark, reuse):
+    """Enough rows that range boundaries come from samples, with columns beside
+    the key and the order."""
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(300_000).select(
+            (F.xxhash64("id") % 40).alias("key"), F.xxhash64("id", F.lit(1)).alias("t"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+        expected = df.withColumn("seq", F.row_number().over(Window.partitionBy("key").orderBy("t")).cast("long"))
+        got = number_within(df, ["key"], ["t"], "seq").select(*expected.columns)
+        assert got.count() == 300_000 and got.exceptAll(expected).isEmpty()
+        counts = df.select("t", F.lit(2).alias("n"), "v")
+        offsets = running_offsets(counts, ["t"], "n").agg(F.countDistinct("_offset"), F.max("_offset")).first()
+        assert tuple(offsets) == (300_000, 599_998)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
