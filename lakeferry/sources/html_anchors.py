@@ -44,19 +44,23 @@ _IMPLIED_END = {
 
 
 # Markup tokens, tried in this order at each '<'.  Text is whatever lies
-# between them.  Comments close at '--' + '>'; the bodies of script and style
-# elements are raw text up to their end tag; a start tag runs to the first '>'
-# outside a quoted attribute value.
+# between them.  Comments close at '-->' or '--!>'; some elements hold only text
+# up to their end tag; a start tag runs to the first '>' outside a quoted
+# attribute value.  Markup that never closes takes the rest of the page, as in a
+# browser.  Quantifiers give nothing back, so a page is scanned once.
 _TOKEN = re.compile(
-    r"""<!--.*?--\s*>"""
-    r"""|<(?P<raw>script|style)(?=[\t\n\r\f />])(?:[^>"']+|"[^"]*"|'[^']*')*>(?P<body>.*?)(?=</(?P=raw)[\s/>]|\Z)"""
-    r"""|<(?P<start>[A-Za-z][^\t\n\r\f />\x00]*)(?P<attrs>(?:[^>"']+|"[^"]*"|'[^']*')*)>"""
-    r"""|</(?P<end>[A-Za-z][^\t\n\r\f />\x00]*)[^>]*>"""
-    r"""|<![^>]*>|<\?[^>]*>""",
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
+    r"""|<(?P<raw>script|style|title|textarea)(?=[\t\n\r\f />])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>(?P<body>.*?)(?=</(?P=raw)[\s/>]|\Z)"""
+    r"""|<(?P<start>[A-Za-z][^\t\n\r\f />\x00]*+)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""|</(?P<end>[A-Za-z][^\t\n\r\f />\x00]*+)[^>]*+>"""
+    r"""|<[!?][^>]*+>"""
+    r"""|<(?:/?[A-Za-z]|[!?]).*""",
     re.S | re.I,
 )
+# An attribute's name and, after an equals sign, its value: quoted or up to the
+# next white space.
 _ATTR = re.compile(
-    r"""(?:^|(?<=['"\s/]))([^\s/>][^\s/=>]*)(?:\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?"""
+    r"""(?P<name>[^\s/][^\s/=]*+)(?P<value>\s*+=\s*+(?:"(?P<double>[^"]*+)"|'(?P<single>[^']*+)'|(?P<plain>\S*+)))?"""
 )
 
 
@@ -64,13 +68,8 @@ def _first_href(attrs: str) -> str | None:
     """Value of the first href attribute, references decoded; '' when it has
     no value; None when absent."""
     for m in _ATTR.finditer(attrs):
-        if m.group(1).lower() == "href":
-            value = m.group(2)
-            if value is None:
-                return ""
-            if value[:1] in ("'", '"') and value[-1:] == value[:1] and len(value) >= 2:
-                value = value[1:-1]
-            return unescape(value)
+        if m["name"].lower() == "href":
+            return unescape(m["double"] or m["single"] or m["plain"] or "")
     return None
 
 
@@ -132,9 +131,10 @@ def scan_anchors(html: str) -> list[tuple[str, str | None]]:
                     cut(i)
                     break
         elif kind == "body" or kind == "raw":
-            stack.append(m.group("raw").lower())
+            tag = m.group("raw").lower()
+            stack.append(tag)
             if at >= 0 and m.group("body"):
-                text.append(m.group("body"))
+                text.append(unescape(m.group("body")) if tag in ("title", "textarea") else m.group("body"))
     if at >= 0:
         if pos < len(html):
             text.append(unescape(html[pos:]))

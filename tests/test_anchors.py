@@ -1,5 +1,8 @@
 """Anchor scanning: browser-like repair of listing page markup."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.operators.links import valid_links
@@ -50,3 +53,23 @@ def test_valid_links_match_plain_python(spark):
         pages = spark.read.parquet(f"{root}/listing_pages.parquet")
         got = sorted(tuple(r) for r in valid_links(pages).collect())
         assert got == sorted(sequential_model.links_of(rows(root, "listing_pages")))
+
+
+# Deliberately broken markup, made up for the test.
+@pytest.mark.parametrize("html,expected", [
+    ('<a href="/a">a</a><!-- open <a href="/b">b</a>', [("a", "/a")]),
+    ('<!-- x --!><a href="/b">b</a><!--><a href=/c>c</a>', [("b", "/b"), ("c", "/c")]),
+    ('<title><a href="/a">a</a></title><textarea><a href="/b">b</a></textarea><a href="/c">c</a>', [("c", "/c")]),
+    ('<a href="/a">a</a><img width=100 height=1 src="x.png><a href=/b>b</a>', [("a", "/a")]),
+    ('<a class=x href = "/a&amp;b" HREF="/c">t</a>', [("t", "/a&b")]),
+    ("<a href>t</a><a>u</a>", [("t", ""), ("u", None)]),
+])
+def test_broken_markup(html, expected):
+    assert scan_anchors(html) == expected
+
+
+@pytest.mark.parametrize("piece", ["<a b", '<img src="x ', "<!-- ", "</a ", "<aaaaaaaaa", "<script ", "<a href=x' ", "< "])
+def test_unclosed_markup_scans_in_linear_time(piece):
+    begin = time.perf_counter()
+    scan_anchors('<a href="/a">a</a>' + piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - begin < 3
