@@ -7,15 +7,16 @@
 3. **Publish.**  Copy every ledger row that is 'staged' and matches the run's
    prefix to the lake; each name becomes 'uploaded', 'missing' or 'error'.
 
-Each stage writes its outcome table and a ledger snapshot, and later stages
-read those back: side effects happen once, lineage is cut, and a rerun under
-the same tag reuses whatever a stopped attempt finished, so replays are
-harmless.  The counts of a run come from ``Observation`` metrics of the writes,
+Each stage writes its outcome table, and later stages read those back: side
+effects happen once, lineage is cut, and a rerun under the same tag starts from
+the same ledger and reuses whatever a stopped attempt finished, so replays are
+harmless.  The ledger itself changes once, when the run is complete.  The counts of a run come from ``Observation`` metrics of the writes,
 so they cost no extra pass.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -258,7 +259,15 @@ def copy_objects(rows: DataFrame, settings: RunSettings, ws: Workspace, path: st
 
 
 def run_tag(settings: RunSettings) -> str:
-    return f"run-{settings.run_id}" if settings.run_id is not None else "run"
+    """A new tag: a run that is not given one never takes over another's work."""
+    name = "run" if settings.run_id is None else f"run-{settings.run_id}"
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
+def starting_ledger(ledger: DataFrame, run_dir: str) -> DataFrame:
+    """The ledger that the run in ``run_dir`` began from.  It is stored when the
+    run starts; a restart goes on from it, whatever the ledger holds by then."""
+    return materialize(conform_ledger(ledger), f"{run_dir}/ledger_before")[0]
 
 
 def download_to_staging(
@@ -272,10 +281,10 @@ def download_to_staging(
     """The register and download stages on their own; publishes nothing."""
     store = LedgerStore(ws.ledger_root)
     run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
-    added, rejects, links = register_stage(pages, ledger, settings, ws, run_dir)
-    _, registered = store.write(conform_ledger(ledger).unionByName(conform_ledger(added)))
+    base = starting_ledger(ledger, run_dir)
+    added, rejects, links = register_stage(pages, base, settings, ws, run_dir)
     classified, downloaded = download_stage(added, ws, transport, run_dir)
-    _, after = store.write(conform_ledger(ledger).unionByName(classified))
+    _, after = store.write(base.unionByName(classified))
     counts = RunCounts(links, downloaded, 0)
     record_counts(pages.sparkSession, counts, run_dir)
     return RunResult(after, counts, rejects, added)
@@ -285,7 +294,7 @@ def publish_staged(ledger: DataFrame, settings: RunSettings, ws: Workspace, tag:
     """The publish stage on its own, over the given ledger and staging area."""
     store = LedgerStore(ws.ledger_root)
     run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
-    _, after_ledger, uploaded = publish_stage(ledger, settings, ws, run_dir)
+    _, after_ledger, uploaded = publish_stage(starting_ledger(ledger, run_dir), settings, ws, run_dir)
     _, after = store.write(after_ledger)
     counts = RunCounts(0, 0, uploaded)
     record_counts(ledger.sparkSession, counts, run_dir)
@@ -301,27 +310,29 @@ def ingest_run(
     tag: str | None = None,
     order: list[str] | None = None,
     run_ts: Column | None = None,
-    versions: tuple[int, int, int] | None = None,
+    version: int | None = None,
     after_stage: Callable[[str], None] | None = None,
     links: DataFrame | None = None,
 ) -> RunResult:
     """One full run.  ``order`` and ``run_ts`` (a per-row column) let several
     scheduled runs over disjoint pages be planned as one job.
     ``after_stage(name)`` is called after 'register', 'download' and
-    'publish', e.g. for progress reporting."""
+    'publish', e.g. for progress reporting.
+
+    Only the finished run writes a ledger snapshot (numbered ``version``, by
+    default the next one), so no other run starts from a half-finished ledger.
+    Calling again with the ``tag`` of a stopped run resumes it."""
     notify = after_stage or (lambda stage: None)
     store = LedgerStore(ws.ledger_root)
-    v = versions or (None, None, None)
     run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
-    added, rejects, n_links = register_stage(pages, ledger, settings, ws, run_dir, order, run_ts, links)
-    base = conform_ledger(ledger)
-    store.write(base.unionByName(conform_ledger(added)), v[0])
+    base = starting_ledger(ledger, run_dir)
+    added, rejects, n_links = register_stage(pages, base, settings, ws, run_dir, order, run_ts, links)
     notify("register")
     classified, downloaded = download_stage(added, ws, transport, run_dir)
-    _, downloaded_ledger = store.write(base.unionByName(classified), v[1])
+    downloaded_ledger, _ = materialize(base.unionByName(classified), f"{run_dir}/ledger_staged")
     notify("download")
     _, published, uploaded = publish_stage(downloaded_ledger, settings, ws, run_dir)
-    _, final = store.write(published, v[2])
+    _, final = store.write(published, version)
     counts = RunCounts(n_links, downloaded, uploaded)
     record_counts(pages.sparkSession, counts, run_dir)
     notify("publish")

@@ -23,10 +23,10 @@ from lakeferry.sources.ledger_store import LedgerStore
 SEED_VERSION = 1
 
 
-def batch_versions(batch_id: int) -> tuple[int, int, int]:
-    """Ledger snapshot numbers written by a batch (register, download, publish)."""
-    first = SEED_VERSION + 1 + 3 * int(batch_id)
-    return first, first + 1, first + 2
+def batch_version(batch_id: int) -> int:
+    """Ledger snapshot number of a batch.  The number before it is left for a
+    publish pass between batches."""
+    return SEED_VERSION + 2 + 2 * int(batch_id)
 
 
 class StreamIngest:
@@ -64,11 +64,10 @@ class StreamIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = LedgerStore(self.ws.ledger_root)
-        versions = batch_versions(batch_id)
-        if store.is_complete(versions[2]):
+        version = batch_version(batch_id)
+        if store.is_complete(version):
             return
-        previous = versions[0] - 1
-        ledger = store.read(batch.sparkSession, previous)
+        ledger = store.read(batch.sparkSession)
         result = ingest_run(
             batch,
             ledger,
@@ -76,7 +75,7 @@ class StreamIngest:
             self.ws,
             self.transport,
             tag=f"batch-{int(batch_id):010d}",
-            versions=versions,
+            version=version,
             after_stage=(lambda stage: self.on_stage(int(batch_id), stage)) if self.on_stage else None,
         )
         if self.on_batch is not None:
@@ -100,4 +99,4 @@ def finish_ingest_stream(spark: SparkSession, handler: StreamIngest) -> DataFram
     ledger handles staged rows left over; returns the final ledger."""
     store = LedgerStore(handler.ws.ledger_root)
     ledger = store.read(spark)
-    return publish_staged(ledger, handler.settings, handler.ws, tag="final-publish").ledger
+    return publish_staged(ledger, handler.settings, handler.ws, tag=f"publish-{store.latest_version()}").ledger

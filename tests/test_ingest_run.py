@@ -5,6 +5,7 @@ import pytest
 from lakeferry.plans import ingest
 from lakeferry.settings import RECORDED_STAGING_ROOT, recorded_run, runs_from_table
 from lakeferry.sources import tables
+from lakeferry.sources.ledger_store import open_ledger, seed_ledger
 from lakeferry.sources.transport import ArchiveTransport
 
 from tests import sequential_model
@@ -116,3 +117,47 @@ def test_publish_half_matches_model(spark, scratch, scale):
     )
     assert ledger_key(result.ledger.collect()) == ledger_key(expected)
     assert result.counts.uploaded == counts[2]
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("stage", ["register", "download", "publish"])
+def test_stopped_runs_restart(spark, scratch, stage):
+    """Restarted with the same tag or as a new run, a stopped run leaves the
+    ledger of an uninterrupted one; repeating its tag later changes nothing."""
+    root = data_dir("sf0.001")
+    settings = recorded_run(tables.ingest_runs(spark, root), 1)
+    transport = ArchiveTransport(tables.http_responses(spark, root))
+    pages = tables.listing_pages(spark, root)
+    expected, _, _ = _model(root, settings)
+
+    def stop(now):
+        if now == stage:
+            raise Stopped
+
+    for again in ("same", None):
+        ws = workspace(f"{scratch}/{again}")
+        fill_staging_from_listing(spark, root, ws)
+        seed_ledger(tables.file_ledger(spark, root), ws.ledger_root)
+        with pytest.raises(Stopped):
+            ingest.ingest_run(pages, open_ledger(spark, ws.ledger_root), settings, ws, transport, tag="same", after_stage=stop)
+        for _ in range(2):
+            result = ingest.ingest_run(pages, open_ledger(spark, ws.ledger_root), settings, ws, transport, tag=again)
+            assert ledger_key(result.ledger.collect()) == ledger_key(expected)
+
+
+def test_untagged_runs_register_new_pages(spark, scratch):
+    root = data_dir("sf0.001")
+    settings = recorded_run(tables.ingest_runs(spark, root), 1)
+    ws = workspace(scratch)
+    fill_staging_from_listing(spark, root, ws)
+    transport = ArchiveTransport(tables.http_responses(spark, root))
+    pages = tables.listing_pages(spark, root)
+    half = pages.agg({"page_id": "avg"}).first()[0]
+    first = ingest.ingest_run(pages.where(pages.page_id < half), tables.file_ledger(spark, root), settings, ws, transport)
+    second = ingest.ingest_run(pages.where(pages.page_id >= half), first.ledger, settings, ws, transport)
+    whole, _, _ = _model(root, settings)
+    assert {r.name for r in second.ledger.collect()} == {r["name"] for r in whole}
+    assert second.ledger.count() == len(whole) > first.ledger.count()
