@@ -1,6 +1,6 @@
 """Streaming jobs over the input tables, each drained to completion.
 
-Each reads its table's Parquet file from ``root`` as a file stream, runs until
+Each reads its table, one Parquet file or a folder of them, as a file stream, runs until
 every available file is processed (``availableNow``), and returns the result
 table.  Checkpoints and state live in a fresh workspace under the session's
 shared checkpoint folder.
@@ -20,7 +20,8 @@ from lakeferry.streaming.status_stream import StatusStream, latest_ledger, start
 
 def _stream_of(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     schema = tables.read_table(spark, root, name).schema
-    return parquet_stream(spark, root, schema, files_per_trigger, file_glob=f"{name}.parquet")
+    # As a pattern, the path may name one file; a plain stream path must be a folder.
+    return parquet_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", schema, files_per_trigger)
 
 
 def stream_status_updates(spark: SparkSession, root: str) -> DataFrame:

@@ -11,13 +11,10 @@ def parquet_stream(
     folder: str,
     schema: T.StructType,
     files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """A stream over the Parquet files arriving in ``folder`` (oldest first).
     ``files_per_trigger`` bounds the size of a micro-batch."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

@@ -171,3 +171,11 @@ def test_link_discovery_over_several_batches_with_restart(spark, scratch):
     start().trigger(availableNow=True).start().awaitTermination()
     expected = first_per_name(valid_links(pages)).select("name", "page_id", "id", "url")
     assert sorted(tuple(x) for x in handler.result(spark).collect()) == sorted(tuple(x) for x in expected.collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    root = data_dir("sf0.001")
+    for name in ("status_updates", "file_ledger", "http_responses", "listing_pages"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (stream_jobs.stream_status_updates, stream_jobs.stream_fetch_outcomes_daily, stream_jobs.stream_link_discovery):
+        assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, root).collect()))
