@@ -11,7 +11,7 @@ from lakeferry.functions.time import ntz_literal
 from lakeferry.schemas import ERROR, LEDGER_COLUMNS, MISSING, STAGED, UPLOADED
 from lakeferry.operators.ledger import staged_files
 from lakeferry.operators.links import valid_links
-from lakeferry.operators.sequences import number_within, with_neighbors
+from lakeferry.operators.sequences import number_within, with_next
 
 LEDGER_STATUS_SUMMARY_SQL = """
 SELECT status, count(*) AS rows, count(DISTINCT name) AS names
@@ -212,7 +212,7 @@ def status_history(updates: DataFrame) -> DataFrame:
     is still spread over many tasks."""
     events = updates.groupBy("name", "status", "object_key", "updated_at").agg(F.min("update_id").alias("update_id"))
     numbered = number_within(events, ["name"], ["updated_at", "update_id"], "seq")
-    linked = with_neighbors(numbered, ["name"], "seq", ["updated_at"])
+    linked = with_next(numbered, ["name"], "seq", ["updated_at"])
     return linked.select(
         "name",
         F.col("updated_at").alias("valid_from"),
@@ -290,3 +290,34 @@ def reclaimable_staging(ledger: DataFrame, listing: DataFrame) -> DataFrame:
     )
     files = listing.groupBy("staging_path").agg(F.max("length").alias("length"))
     return files.join(refs.where("_all_uploaded").select("staging_path"), "staging_path").select("staging_path", "length")
+
+
+PUBLISH_LATENCY_SQL = """
+WITH r AS (
+  SELECT name, (arg_min(download_date, id) + INTERVAL 5 HOUR) AT TIME ZONE 'UTC' AS registered_at
+  FROM file_ledger GROUP BY name
+), u AS (
+  SELECT name, min(updated_at) AS uploaded_at FROM status_updates WHERE status = 'uploaded' GROUP BY name
+)
+SELECT name, registered_at, uploaded_at,
+       (epoch_us(uploaded_at) - epoch_us(registered_at)) / 1e6 AS wait_seconds
+FROM r LEFT JOIN u USING (name)
+"""
+
+# The ledger's local clock is this far behind UTC all year.
+LEDGER_UTC_OFFSET_HOURS = -5
+
+
+def publish_latency(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per registered name: its first registration, its first upload event and
+    the seconds between them (negative when the event came first)."""
+    utc = F.timestamp_micros(_naive_micros("local") - LEDGER_UTC_OFFSET_HOURS * 3_600_000_000)
+    registered = ledger.groupBy("name").agg(F.min_by("download_date", "id").alias("local")).select("name", utc.alias("registered_at"))
+    uploaded = updates.where(F.col("status") == "uploaded").groupBy("name").agg(F.min("updated_at").alias("uploaded_at"))
+    wait = (F.unix_micros("uploaded_at") - F.unix_micros("registered_at")) / 1e6
+    return registered.join(uploaded, "name", "left").select("name", "registered_at", "uploaded_at", wait.alias("wait_seconds"))
+
+
+def _naive_micros(column: str):
+    """Microseconds since 1970 of a time without zone, whatever the session's."""
+    return F.expr(f"timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', {column})")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.urls import url_host
+from lakeferry.sources.stored import store
 
 # First bytes of a ZIP local file header.
 ZIP_MAGIC = bytes([0x50, 0x4B, 0x03, 0x04])
@@ -70,14 +71,18 @@ def response_retries(responses: DataFrame) -> DataFrame:
     """Per URL: attempts, failures before the first success (all failures when
     none succeeded) and the first success time.
 
-    Two partial aggregates and one join on URL, so a URL requested millions of
-    times is reduced on the map side instead of being sorted in one task.
+    First successes are reduced on the map side and stored.  The join with the
+    failures then reads two plain tables, so Spark can split a URL that holds a
+    large share of them.
     """
     ok = F.coalesce(is_ok(), F.lit(False))
     r = responses.select("url", "requested_at", ok.alias("_ok"))
-    firsts = r.groupBy("url").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.min(F.when(F.col("_ok"), F.col("requested_at"))).alias("first_ok_at"),
+    firsts = store(
+        r.groupBy("url").agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.min(F.when(F.col("_ok"), F.col("requested_at"))).alias("first_ok_at"),
+        ),
+        "first-successes",
     )
     failed = (
         r.where(~F.col("_ok"))
@@ -187,3 +192,28 @@ def payload_size_quantiles(responses: DataFrame, accuracy: int = 100_000) -> Dat
             F.col("_q")[2].cast("double").alias("p99"),
         )
     )
+
+
+def mirror_failover(responses: DataFrame, names: DataFrame) -> DataFrame:
+    """Per URL with a failure: whether a URL on another host that shares a file
+    name with it was fetched after its earliest failure, and the first such
+    fetch.  ``names`` holds the known (``url``, ``name``) pairs."""
+    ok = F.coalesce(is_ok(), F.lit(False))
+    named = store(names.where("url is not null and name is not null").distinct(), "url-names")
+    failed = store(responses.where(~ok).groupBy("url").agg(F.min("requested_at").alias("failed_at")), "first-failures")
+    mirrors = named.select(F.col("url").alias("mirror_url"), "name")
+    pairs = store(
+        failed.join(named, "url").join(mirrors, "name")
+        .where(url_host(F.col("url")) != url_host(F.col("mirror_url")))
+        .select("url", "failed_at", "mirror_url").distinct(),
+        "mirrors",
+    )
+    fetched = responses.where(ok).select(F.col("url").alias("mirror_url"), "requested_at", "response_id")
+    first = (
+        pairs.join(fetched, "mirror_url").where("requested_at > failed_at")
+        .groupBy("url").agg(F.min(F.struct("requested_at", "response_id", "mirror_url")).alias("first"))
+    )
+    return failed.join(first, "url", "left").select(
+        "url", "failed_at", F.col("first").isNotNull().alias("recovered"), "first.mirror_url",
+        F.col("first.requested_at").alias("recovered_at"),
+    )

@@ -9,8 +9,8 @@ operators split such keys:
   partition, and each partition adds how many rows of the same key came in
   earlier partitions: at most one small row per partition per key.  The
   partitioned rows are stored once, so both steps see the same boundaries.
-* ``with_neighbors`` joins rows to the rows at position - 1 and + 1 of the
-  same key.  (key, position) pairs are unique, so the joins are not skewed.
+* ``with_next`` joins rows to the row at position + 1 of the same key.
+  (key, position) pairs are unique, so the join is not skewed.
 """
 
 from __future__ import annotations
@@ -36,11 +36,9 @@ def number_within(
     return joined.select(*df.columns, (F.col("_start") + F.col("_local")).alias(name))
 
 
-def with_neighbors(df: DataFrame, key: list[str], seq: str, cols: list[str]) -> DataFrame:
-    """Add ``prev_<c>`` and ``next_<c>`` for each column ``c``: its value on the
-    row one position before and after within the key (NULL at the ends).
-    ``seq`` holds consecutive positions within the key."""
-    base = df.select(*key, seq, *cols)
-    prev = base.select(*key, (F.col(seq) + 1).alias(seq), *[F.col(c).alias(f"prev_{c}") for c in cols])
-    nxt = base.select(*key, (F.col(seq) - 1).alias(seq), *[F.col(c).alias(f"next_{c}") for c in cols])
-    return df.join(prev, [*key, seq], "left").join(nxt, [*key, seq], "left")
+def with_next(df: DataFrame, key: list[str], seq: str, cols: list[str]) -> DataFrame:
+    """Add ``next_<c>`` for each column ``c``: its value on the row one position
+    later within the key (NULL on the last).  ``seq`` holds consecutive
+    positions within the key."""
+    following = df.select(*key, (F.col(seq) - 1).alias(seq), *[F.col(c).alias(f"next_{c}") for c in cols])
+    return df.join(following, [*key, seq], "left")

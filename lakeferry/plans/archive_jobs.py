@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.operators.links import valid_links
 from lakeferry.functions.paths import is_safe_name
 from lakeferry.operators import ledger as ledger_ops
 from lakeferry.operators import responses as resp
@@ -134,3 +135,10 @@ SELECT q.id,
             THEN sha256(coalesce(s.body, ''::BLOB)) END AS sha256
 FROM req q LEFT JOIN served s ON s.url = q.url
 """
+
+
+def mirror_failover(spark: SparkSession, root: str) -> DataFrame:
+    """Per failed URL, whether a mirror later served the same file."""
+    linked = valid_links(tables.listing_pages(spark, root)).select("url", "name")
+    names = linked.unionByName(tables.file_ledger(spark, root).select("url", "name"))
+    return resp.mirror_failover(tables.http_responses(spark, root), names)

@@ -252,3 +252,8 @@ SELECT nullif(CAST(id AS VARCHAR), '') AS id, nullif(name, '') AS name, nullif(u
        nullif(status, '') AS status, nullif(staging_path, '') AS staging_path, nullif(object_key, '') AS object_key
 FROM file_ledger
 """
+
+
+def publish_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long each file waited from registration to its first upload."""
+    return reports.publish_latency(tables.file_ledger(spark, root), tables.status_updates(spark, root))

@@ -4,6 +4,7 @@ import hashlib
 
 import pytest
 
+from lakeferry.operators.responses import mirror_failover
 from lakeferry.plans import archive_jobs
 from lakeferry.settings import RECORDED_STAGING_ROOT, recorded_run
 from lakeferry.sources import tables
@@ -52,3 +53,16 @@ def test_staged_files_hold_the_bodies(spark, scale):
     assert sorted(tuple(x) for x in archive_jobs.stage_files(spark, root).collect()) == expected
     expected_read = sorted((r["id"], True, e[1], e[2]) for r, e in zip(sorted(staged, key=lambda r: r["staging_path"]), expected))
     assert sorted(tuple(x) for x in archive_jobs.read_staged(spark, root).collect()) == expected_read
+
+
+def test_mirror_failover_takes_the_first_later_fetch_on_another_host(spark):
+    # Made-up responses: status, seconds after the start.
+    rows = [(1, "http://a/x", 500, 10), (2, "http://b/x", 200, 5), (3, "http://b/x", 200, 20), (4, "http://c/x", 200, 20),
+            (5, "http://a/x", 200, 11), (6, "http://a/y", None, 1), (7, "http://a/z", 404, 1), (8, "http://a/z2", 200, 3)]
+    responses = spark.createDataFrame(rows, "response_id long, url string, status_code int, s long").selectExpr(
+        "response_id", "url", "status_code", "cast(null as string) error", "timestamp_seconds(s) requested_at")
+    names = [(u, "x") for u in ("http://a/x", "http://b/x", "http://c/x", "http://b/x")] + [("http://a/z", "z"), ("http://a/z2", "z"), ("http://a/y", None)]
+    got = mirror_failover(responses, spark.createDataFrame(names, "url string, name string")).selectExpr(
+        "url", "unix_seconds(failed_at)", "recovered", "mirror_url", "unix_seconds(recovered_at)").collect()
+    assert sorted(map(tuple, got)) == [
+        ("http://a/x", 10, True, "http://b/x", 20), ("http://a/y", 1, False, None, None), ("http://a/z", 1, False, None, None)]

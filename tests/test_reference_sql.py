@@ -35,6 +35,7 @@ CASES = [
     (ledger_jobs.lake_inventory_summary, ledger_reports.LAKE_INVENTORY_SUMMARY_SQL),
     (ledger_jobs.ledger_lake_reconcile, ledger_reports.LEDGER_LAKE_RECONCILE_SQL),
     (ledger_jobs.status_history, ledger_reports.STATUS_HISTORY_SQL),
+    (ledger_jobs.publish_latency, ledger_reports.PUBLISH_LATENCY_SQL),
     (ledger_jobs.open_ledger, ledger_jobs.OPEN_LEDGER_SQL),
     (ledger_jobs.staged_files, ledger_jobs.STAGED_FILES_SQL),
     (ledger_jobs.filter_prefix, ledger_jobs.FILTER_PREFIX_SQL),

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeferry.operators.ledger import running_offsets
-from lakeferry.operators.sequences import number_within, with_neighbors
+from lakeferry.operators.sequences import number_within, with_next
 
 
 def test_hot_key_is_numbered_across_partitions(spark):
@@ -17,12 +17,10 @@ def test_hot_key_is_numbered_across_partitions(spark):
     assert all(got[(f"k{i}", t)] == t + 1 for i in range(20) for t in range(3))
 
 
-def test_neighbors_within_key(spark):
-    df = spark.createDataFrame(
-        [("a", 1, 10), ("a", 2, 20), ("a", 3, 30), ("b", 1, 5)], "key string, seq long, v long"
-    )
-    got = {(r.key, r.seq): (r.prev_v, r.next_v) for r in with_neighbors(df, ["key"], "seq", ["v"]).collect()}
-    assert got == {("a", 1): (None, 20), ("a", 2): (10, 30), ("a", 3): (20, None), ("b", 1): (None, None)}
+def test_next_within_key(spark):
+    df = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("a", 3, 30), ("b", 1, 5)], "key string, seq long, v long")
+    got = {(r.key, r.seq): r.next_v for r in with_next(df, ["key"], "seq", ["v"]).collect()}
+    assert got == {("a", 1): 20, ("a", 2): 30, ("a", 3): None, ("b", 1): None}
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])
