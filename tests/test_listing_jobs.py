@@ -30,11 +30,9 @@ def test_anchor_jobs(spark, scale):
     got = sorted(tuple(r) for r in listing_jobs.clean_text(spark, root).collect())
     assert got == sorted((p["page_id"], i, t.strip(sequential_model.WHITESPACE)) for p, i, t, h in found)
     got = sorted(tuple(r) for r in listing_jobs.normalize_href(spark, root).collect())
-    assert got == sorted(
-        (p["page_id"], i, sequential_model.normalize(h, sequential_model.origin(p["url"])))
-        for p, i, t, h in found
-        if h is not None
-    )
+    links = [(p["page_id"], i, (h, sequential_model.origin(p["url"]))) for p, i, t, h in found if h is not None]
+    urls = sequential_model.addresses({link for _, _, link in links})
+    assert got == sorted((page, i, urls[link]) for page, i, link in links)
 
 
 @pytest.mark.parametrize("scale", SCALES)
