@@ -237,17 +237,13 @@ FROM ev WINDOW w AS (PARTITION BY name ORDER BY updated_at, update_id)
 
 def changed_urls(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Links whose name is registered but whose URL differs from every URL held
-    under that name: one row per (name, url) with its first page and count."""
+    under that name: one row per (name, url) with its first page and count.
+    Links are counted before joining, so a name on every page is a few rows."""
     links = valid_links(pages).select("page_id", "name", "url")
     registered = ledger.select("name", "url").where(F.col("name").isNotNull())
-    names = registered.select("name").distinct()
-    pairs = (
-        links.join(names, "name", "left_semi")
-        .groupBy("name", "url")
-        .agg(F.min("page_id").alias("first_page_id"), F.count(F.lit(1)).alias("links"))
-    )
-    held = registered.where(F.col("url").isNotNull()).distinct()
-    return pairs.join(held, ["name", "url"], "left_anti")
+    pairs = links.groupBy("name", "url").agg(F.min("page_id").alias("first_page_id"), F.count(F.lit(1)).alias("links"))
+    known = pairs.join(registered.select("name"), "name", "left_semi")
+    return known.join(registered.where(F.col("url").isNotNull()), ["name", "url"], "left_anti")
 
 
 STAGING_FOOTPRINT_SQL = """

@@ -76,9 +76,10 @@ class ArchiveTransport:
         ``digest_only`` the body is replaced by its ``length`` and ``sha256``
         (for ok responses), computed before any body would move."""
         wanted = requests.select("url").distinct()
-        keys = latest_per_url(self.responses.join(wanted, "url", "left_semi"), "requested_at", "response_id")
+        # One row per URL first, so a URL requested very often does not meet in one task.
+        keys = latest_per_url(self.responses, "requested_at", "response_id").join(wanted, "url", "left_semi")
         keys = keys.checkpoint(eager=True)
-        bodies = pick_by_ids(self.responses.select("response_id", "status_code", "error", "body"), keys, "response_id")
+        bodies = self.responses.select("response_id", "status_code", "error", "body")
         ok = F.coalesce(is_ok(), F.lit(False))
         if digest_only:
             body = F.coalesce(F.col("body"), F.lit(b""))
@@ -92,6 +93,7 @@ class ArchiveTransport:
             payload = ["length", "sha256"]
         else:
             payload = ["body"]
+        bodies = pick_by_ids(bodies, keys, "response_id")
         served = keys.join(bodies, "response_id").select("url", "status_code", "error", ok.alias("ok"), *payload)
         return requests.join(served, "url", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
 
@@ -252,7 +254,8 @@ class PageArchive:
         """``url, page_id, html, error`` per seed: the latest capture of the URL
         (greatest fetched_at, then page_id); html only for a 2xx capture."""
         wanted = seeds.select("url").distinct()
-        keys = latest_per_url(self.captures.join(wanted, "url", "left_semi"), "fetched_at", "page_id")
+        # One row per URL first, so a URL captured very often does not meet in one task.
+        keys = latest_per_url(self.captures, "fetched_at", "page_id").join(wanted, "url", "left_semi")
         keys = keys.checkpoint(eager=True)
         caps = pick_by_ids(self.captures.select("page_id", "http_status", "html"), keys, "page_id")
         got = keys.join(caps, "page_id")
