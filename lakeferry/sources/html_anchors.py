@@ -202,12 +202,16 @@ def extract_anchors(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     return spread(pages.where(pages["html"].isNotNull()), "page_id").mapInArrow(scan, out_schema)
 
 
+# A page table of fewer input splits than this is spread before the scan.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` over every core when its input has fewer
-    partitions than the cluster has cores (a small table stored as one file).
-    Large inputs already arrive in many splits and are left as they are, so
-    the CPU-bound Python stage never runs in fewer tasks than there are cores."""
+    """Hash-partition a small page table, such as one file that Spark cannot
+    split, over every core, since the scan is CPU-bound.  A table of
+    ``FEW_SPLITS`` input splits or more is scanned where it lies, on a cluster of
+    any size, so at most a few splits of page source are ever shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, FEW_SPLITS):
         return df
     return df.repartition(cores, key)

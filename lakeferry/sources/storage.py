@@ -18,11 +18,13 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeferry.deploy import ship_package
@@ -31,14 +33,71 @@ from lakeferry.sources.arrow_types import arrow_schema
 CHUNK_BYTES = 1 << 20
 
 
-def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
+# Spark's settings for an S3-compatible store, and what the file clients call them.
+STORE_SETTINGS = {
+    "spark.hadoop.fs.s3a.endpoint": "endpoint_override",
+    "spark.hadoop.fs.s3a.endpoint.region": "region",
+    "spark.hadoop.fs.s3a.access.key": "access_key",
+    "spark.hadoop.fs.s3a.secret.key": "secret_key",
+    "spark.hadoop.fs.s3a.session.token": "session_token",
+}
+
+StoreOptions = tuple[tuple[str, str], ...]
+Connect = Callable[[str], tuple[pafs.FileSystem, str]]
+
+
+def store_options(spark: SparkSession | None) -> StoreOptions:
+    """Endpoint and credentials of the object store, as the session has them for
+    Spark's own reads and writes (``spark.hadoop.fs.s3a.*``)."""
+    if spark is None:
+        return ()
+    found = {name: spark.conf.get(key, None) for key, name in STORE_SETTINGS.items()}
+    options = {name: value for name, value in found.items() if value}
+    if "endpoint_override" in options:
+        secure = spark.conf.get("spark.hadoop.fs.s3a.connection.ssl.enabled", "true") == "true"
+        scheme, _, host = options["endpoint_override"].rpartition("://")
+        options |= {"endpoint_override": host, "scheme": scheme or ("https" if secure else "http")}
+    return tuple(sorted(options.items()))
+
+
+@lru_cache(maxsize=64)
+def _client(scheme: str, authority: str, options: StoreOptions) -> tuple[pafs.FileSystem, str]:
+    """One client per process and store, with the prefix of its paths."""
+    if scheme == "s3" and options:
+        settings = dict(options)
+        if "endpoint_override" not in settings and "region" not in settings:
+            settings["region"] = pafs.resolve_s3_region(authority)
+        return pafs.S3FileSystem(**settings), authority
+    fs, base = pafs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return fs, base.rstrip("/")
+
+
+def filesystem(uri: str, options: StoreOptions | None = None) -> tuple[pafs.FileSystem, str]:
     """A pyarrow filesystem and the path within it for ``uri``.  Spark's
-    ``s3a://`` and ``s3n://`` schemes name the same storage as ``s3://``."""
+    ``s3a://`` and ``s3n://`` schemes name the same storage as ``s3://``.
+    ``options`` default to those of the active session."""
     if uri.startswith("file:"):
         uri = "/" + uri[len("file:"):].lstrip("/")
-    elif uri.startswith(("s3a://", "s3n://")):
-        uri = "s3://" + uri[len("s3a://"):]
-    return pafs.FileSystem.from_uri(uri)
+    scheme, separator, rest = uri.partition("://")
+    if not separator or uri.startswith("/"):
+        return pafs.LocalFileSystem(), uri
+    authority, slash, path = rest.partition("/")
+    if options is None:
+        options = store_options(SparkSession.getActiveSession())
+    fs, base = _client("s3" if scheme in ("s3a", "s3n") else scheme, authority, options)
+    return fs, base + slash + path
+
+
+def connector(spark: SparkSession) -> Connect:
+    """:func:`filesystem` with the session's store options, for use in tasks."""
+    return partial(filesystem, options=store_options(spark))
+
+
+def spread_files(rows: DataFrame) -> DataFrame:
+    """Spread rows that each stand for a file over ``spark.sql.shuffle.partitions``
+    tasks.  Such rows are a few hundred bytes, so partitions sized by bytes would
+    leave thousands of large files to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 @dataclass(frozen=True)
@@ -118,7 +177,7 @@ WRITE_RESULT_FIELDS = [
 ]
 
 
-def _write_batches(batches, area: Area, keys: list[str], schema: pa.Schema):
+def _write_batches(batches, connect: Connect, area: Area, keys: list[str], schema: pa.Schema):
     for batch in batches:
         paths = batch.column(batch.schema.get_field_index("staging_path")).to_pylist()
         bodies = batch.column(batch.schema.get_field_index("body")).to_pylist()
@@ -132,7 +191,7 @@ def _write_batches(batches, area: Area, keys: list[str], schema: pa.Schema):
                 errors.append("no staging path" if path is None else "outside staging area")
                 continue
             try:
-                fs, p = filesystem(target)
+                fs, p = connect(target)
                 size, digest = atomic_write(fs, p, [bytes(body or b"")])
                 written.append(True)
                 lengths.append(size)
@@ -163,9 +222,10 @@ def write_payloads(rows: DataFrame, area: Area, keys: list[str]) -> DataFrame:
     key_fields = [rows.schema[k] for k in keys]
     out = T.StructType(key_fields + WRITE_RESULT_FIELDS)
     arrow = arrow_schema(out)
+    connect = connector(rows.sparkSession)
 
     def run(batches):
-        return _write_batches(batches, area, keys, arrow)
+        return _write_batches(batches, connect, area, keys, arrow)
 
     return rows.select(*_columns(keys, "staging_path", "body")).mapInArrow(run, out)
 
@@ -179,7 +239,7 @@ READ_RESULT_FIELDS = [
 ]
 
 
-def _read_batches(batches, area: Area, keys: list[str], digest: bool, schema: pa.Schema):
+def _read_batches(batches, connect: Connect, area: Area, keys: list[str], digest: bool, schema: pa.Schema):
     for batch in batches:
         paths = batch.column(batch.schema.get_field_index("staging_path")).to_pylist()
         present, lengths, digests = [], [], []
@@ -187,7 +247,7 @@ def _read_batches(batches, area: Area, keys: list[str], digest: bool, schema: pa
             target = area.physical(path) if path is not None else None
             size = None
             if target is not None:
-                fs, p = filesystem(target)
+                fs, p = connect(target)
                 size = _stat(fs, p)
             if size is None:
                 present.append(None if path is None else False)
@@ -218,11 +278,12 @@ def read_staged(rows: DataFrame, area: Area, keys: list[str], digest: bool = Tru
     ship_package(rows.sparkSession)
     out = T.StructType([rows.schema[k] for k in keys] + READ_RESULT_FIELDS)
     arrow = arrow_schema(out)
+    connect = connector(rows.sparkSession)
 
     def run(batches):
-        return _read_batches(batches, area, keys, digest, arrow)
+        return _read_batches(batches, connect, area, keys, digest, arrow)
 
-    return rows.select(*_columns(keys, "staging_path")).mapInArrow(run, out)
+    return spread_files(rows.select(*_columns(keys, "staging_path"))).mapInArrow(run, out)
 
 
 def stat_staged(rows: DataFrame, area: Area, keys: list[str]) -> DataFrame:
@@ -244,7 +305,7 @@ def _safe_key(key: str) -> bool:
     return bool(key) and not key.startswith("/") and all(p not in ("", ".", "..") for p in parts)
 
 
-def _copy_batches(batches, area: Area, lake_root: str, keys: list[str], schema: pa.Schema):
+def _copy_batches(batches, connect: Connect, area: Area, lake_root: str, keys: list[str], schema: pa.Schema):
     for batch in batches:
         paths = batch.column(batch.schema.get_field_index("staging_path")).to_pylist()
         buckets = batch.column(batch.schema.get_field_index("bucket")).to_pylist()
@@ -259,7 +320,7 @@ def _copy_batches(batches, area: Area, lake_root: str, keys: list[str], schema:
             target = area.physical(path)
             size = None
             if target is not None:
-                src_fs, src = filesystem(target)
+                src_fs, src = connect(target)
                 size = _stat(src_fs, src)
             if size is None:
                 present.append(False)
@@ -270,7 +331,7 @@ def _copy_batches(batches, area: Area, lake_root: str, keys: list[str], schema:
             try:
                 if not _safe_key(key) or not bucket or "/" in bucket:
                     raise ValueError(f"unsafe lake key {key!r} in bucket {bucket!r}")
-                dst_fs, dst_root = filesystem(lake_root)
+                dst_fs, dst_root = connect(lake_root)
                 dst = posixpath.join(dst_root, bucket, key)
                 atomic_write(dst_fs, dst, _read_chunks(src_fs, src))
                 sizes.append(_stat(dst_fs, dst))
@@ -300,11 +361,12 @@ def copy_to_lake(rows: DataFrame, area: Area, lake_root: str, keys: list[str]) -
     ship_package(rows.sparkSession)
     out = T.StructType([rows.schema[k] for k in keys] + COPY_RESULT_FIELDS)
     arrow = arrow_schema(out)
+    connect = connector(rows.sparkSession)
 
     def run(batches):
-        return _copy_batches(batches, area, lake_root, keys, arrow)
+        return _copy_batches(batches, connect, area, lake_root, keys, arrow)
 
-    return rows.select(*_columns(keys, "staging_path", "bucket", "object_key")).mapInArrow(run, out)
+    return spread_files(rows.select(*_columns(keys, "staging_path", "bucket", "object_key"))).mapInArrow(run, out)
 
 
 def _columns(keys: list[str], *needed: str) -> list[str]:

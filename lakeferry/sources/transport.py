@@ -8,7 +8,7 @@ implementations share one output shape:
   bodies straight into staging.
 * :class:`ArchiveTransport` answers from stored responses (a crawl archive):
   the served response of a URL is its latest stored response.  It is a join,
-  so replaying a whole crawl costs one shuffle on URL.
+  so replaying a whole crawl moves each body once.
 
 A failed request fails only its own row.
 """
@@ -26,7 +26,16 @@ from pyspark.sql import types as T
 from lakeferry.deploy import ship_package
 from lakeferry.operators.responses import is_ok
 from lakeferry.sources.arrow_types import arrow_schema
-from lakeferry.sources.storage import Area, atomic_write, filesystem, write_payloads
+from lakeferry.sources.storage import (
+    WRITE_RESULT_FIELDS,
+    Area,
+    Connect,
+    atomic_write,
+    connector,
+    spread_files,
+    write_payloads,
+)
+from lakeferry.sources.stored import store
 
 DEFAULT_TIMEOUT = 30.0
 
@@ -37,30 +46,11 @@ FETCH_RESULT_FIELDS = [
 ]
 
 
-# Largest id set broadcast to pick stored rows without shuffling their payloads:
-# 2 million 8-byte ids, about 16 MB.
-BROADCAST_ID_LIMIT = 2_000_000
-
-
-def pick_by_ids(stored: DataFrame, ids: DataFrame, id_col: str, limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
-    """Rows of ``stored`` whose ``id_col`` is in ``ids``.
-
-    ``ids`` should be materialized (checkpointed), since it is counted first:
-    up to ``limit`` ids are broadcast, so the payload columns of ``stored``
-    are only scanned and filtered where they lie; beyond it the semi-join
-    shuffles both sides.
-    """
-    ids = ids.select(id_col)
-    small = ids.count() <= limit
-    return stored.join(F.broadcast(ids) if small else ids, id_col, "left_semi")
-
-
-def latest_per_url(stored: DataFrame, time_col: str, id_col: str) -> DataFrame:
-    """``url -> id`` of the latest stored row per URL (greatest time, then id).
-    Only keys are aggregated; bodies are joined back afterwards."""
-    return stored.groupBy("url").agg(
-        F.max_by(F.col(id_col), F.struct(F.col(time_col), F.col(id_col))).alias(id_col)
-    )
+def latest_per_url(stored: DataFrame, time_col: str, id_col: str, keep: list[str]) -> DataFrame:
+    """``url``, ``id_col`` and the ``keep`` columns of the latest stored row per
+    URL (greatest time, then id).  Payloads are joined to it afterwards."""
+    latest = F.max_by(F.struct(id_col, *keep), F.struct(time_col, id_col))
+    return stored.groupBy("url").agg(latest.alias("_latest")).select("url", "_latest.*")
 
 
 class ArchiveTransport:
@@ -72,39 +62,37 @@ class ArchiveTransport:
 
     def served(self, requests: DataFrame, digest_only: bool = False) -> DataFrame:
         """Requests with the archive's served response: ``status_code, error,
-        ok, body`` (all NULL when the archive has none for the URL).  With
-        ``digest_only`` the body is replaced by its ``length`` and ``sha256``
-        (for ok responses), computed before any body would move."""
-        wanted = requests.select("url").distinct()
-        # One row per URL first, so a URL requested very often does not meet in one task.
-        keys = latest_per_url(self.responses, "requested_at", "response_id").join(wanted, "url", "left_semi")
-        keys = keys.checkpoint(eager=True)
-        bodies = self.responses.select("response_id", "status_code", "error", "body")
-        ok = F.coalesce(is_ok(), F.lit(False))
+        ok`` (false when the archive has none for the URL) and, when ok, its
+        ``body``.  With ``digest_only`` the body is replaced by its ``length``
+        and ``sha256``, computed where it lies.
+
+        Which response answers which request is settled and stored without the
+        bodies, so that each body then moves once at most: not at all when the
+        stored requests are small enough for Spark to broadcast."""
+        responses = self.responses.withColumn("ok", F.coalesce(is_ok(), F.lit(False)))
+        latest = latest_per_url(responses, "requested_at", "response_id", ["status_code", "error", "ok"])
+        # One row per URL on both sides first, so a URL requested very often does not meet in one task.
+        answers = store(latest.join(requests.select("url").distinct(), "url", "left_semi"), "answers")
+        matched = store(requests.join(answers, "url", "left").withColumn("ok", F.coalesce("ok", F.lit(False))), "requests")
+        body = F.col("body")
         if digest_only:
-            body = F.coalesce(F.col("body"), F.lit(b""))
-            bodies = bodies.select(
-                "response_id",
-                "status_code",
-                "error",
-                F.when(ok, F.length(body).cast("bigint")).alias("length"),
-                F.when(ok, F.sha2(body, 256)).alias("sha256"),
-            )
-            payload = ["length", "sha256"]
+            held = F.coalesce(body, F.lit(b""))
+            payload = {"length": F.length(held).cast("bigint"), "sha256": F.sha2(held, 256)}
         else:
-            payload = ["body"]
-        bodies = pick_by_ids(bodies, keys, "response_id")
-        served = keys.join(bodies, "response_id").select("url", "status_code", "error", ok.alias("ok"), *payload)
-        return requests.join(served, "url", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
+            payload = {"body": body}
+        payloads = responses.where("ok").select("response_id", *[c.alias(n) for n, c in payload.items()])
+        found = matched.where("ok").join(payloads, "response_id")
+        return found.unionByName(matched.where("not ok"), allowMissingColumns=True).drop("response_id")
 
     def fetch_to_staging(self, requests: DataFrame, area: Area, keys: list[str]) -> DataFrame:
         """Fetch ``url`` of each request and write successful bodies to its
         ``staging_path``.  Returns ``keys, ok, status_code, error, written,
-        length, sha256, write_error``."""
+        length, sha256, write_error``; the last four are NULL unless ok."""
         got = self.served(requests.select(*keys, "url", "staging_path"))
-        good = got.where("ok")
-        written = write_payloads(good, area, keys)
-        return got.select(*keys, "ok", "status_code", "error").join(written, keys, "left")
+        outcome = [*keys, "ok", "status_code", "error"]
+        written = write_payloads(got.withColumn("staging_path", F.when(F.col("ok"), F.col("staging_path"))), area, outcome)
+        results = [f.name for f in WRITE_RESULT_FIELDS]
+        return written.select(*outcome, *[F.when(F.col("ok"), F.col(c)).alias(c) for c in results])
 
 
 def _get(url: str, timeout: float):
@@ -123,7 +111,7 @@ def _http_chunks(response, chunk_bytes: int = 1 << 20):
         yield chunk
 
 
-def _http_stage_batches(batches, area: Area, keys: list[str], timeout: float, schema: pa.Schema):
+def _http_stage_batches(batches, connect: Connect, area: Area, keys: list[str], timeout: float, schema: pa.Schema):
     for batch in batches:
         urls = batch.column(batch.schema.get_field_index("url")).to_pylist()
         paths = batch.column(batch.schema.get_field_index("staging_path")).to_pylist()
@@ -136,7 +124,7 @@ def _http_stage_batches(batches, area: Area, keys: list[str], timeout: float, sc
                     ok = 200 <= status <= 299
                     target = area.physical(path) if path is not None else None
                     if ok and target is not None:
-                        fs, p = filesystem(target)
+                        fs, p = connect(target)
                         try:
                             size, digest = atomic_write(fs, p, _http_chunks(response))
                             written = True
@@ -186,14 +174,14 @@ def _http_page_batches(batches, timeout: float, schema: pa.Schema):
 
 class HttpTransport:
     """Live GETs on the executors.  ``partitions`` caps how many requests run
-    at once across the cluster."""
+    at once across the cluster; by default they are spread like other file work."""
 
     def __init__(self, timeout: float = DEFAULT_TIMEOUT, partitions: int | None = None):
         self.timeout = timeout
         self.partitions = partitions
 
     def _spread(self, df: DataFrame) -> DataFrame:
-        return df.repartition(self.partitions) if self.partitions else df
+        return df.repartition(self.partitions) if self.partitions else spread_files(df)
 
     def fetch_to_staging(self, requests: DataFrame, area: Area, keys: list[str]) -> DataFrame:
         ship_package(requests.sparkSession)
@@ -211,10 +199,10 @@ class HttpTransport:
             ]
         )
         arrow = arrow_schema(out)
-        timeout = self.timeout
+        timeout, connect = self.timeout, connector(requests.sparkSession)
 
         def run(batches):
-            return _http_stage_batches(batches, area, keys, timeout, arrow)
+            return _http_stage_batches(batches, connect, area, keys, timeout, arrow)
 
         return rows.mapInArrow(run, out)
 
@@ -255,12 +243,12 @@ class PageArchive:
         (greatest fetched_at, then page_id); html only for a 2xx capture."""
         wanted = seeds.select("url").distinct()
         # One row per URL first, so a URL captured very often does not meet in one task.
-        keys = latest_per_url(self.captures, "fetched_at", "page_id").join(wanted, "url", "left_semi")
-        keys = keys.checkpoint(eager=True)
-        caps = pick_by_ids(self.captures.select("page_id", "http_status", "html"), keys, "page_id")
-        got = keys.join(caps, "page_id")
+        latest = latest_per_url(self.captures, "fetched_at", "page_id", ["http_status"])
+        matched = store(wanted.join(latest, "url", "left"), "seeds")
+        captured = matched.where("page_id is not null").join(self.captures.select("page_id", "html"), "page_id")
+        got = captured.unionByName(matched.where("page_id is null"), allowMissingColumns=True)
         status, html = F.col("http_status"), F.col("html")
-        return wanted.join(got, "url", "left").select(
+        return got.select(
             "url",
             "page_id",
             F.when(status.between(200, 299), html).alias("html"),

@@ -3,10 +3,10 @@
 The sightings table is append-only and partitioned by batch id.  Batch ``b``
 takes the first link of each name among its captures (by page_id, then link
 id) and keeps the names no earlier partition holds; it then overwrites only its
-own partition, so a replayed batch writes the same rows again.  A batch's
-names (counted first, at most a million) are broadcast to find the known ones,
-so the sightings table is scanned where it lies, not shuffled, per batch.  Captures must
-arrive in page_id order for "first" to mean first overall.
+own partition, so a replayed batch writes the same rows again.  A batch's names
+are stored first, so Spark knows their size: while it is below the broadcast
+threshold, the sightings table is scanned where it lies and not shuffled.
+Captures must arrive in page_id order for "first" to mean first overall.
 """
 
 from __future__ import annotations
@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.links import first_per_name, valid_links
 from lakeferry.sources.storage import filesystem
+from lakeferry.sources.stored import store
 
 SIGHTING_COLUMNS = ["name", "page_id", "id", "url"]
 
-# Most new names of one batch broadcast to find which are already known, so
-# the growing sightings table is scanned in place instead of shuffled.
-BROADCAST_NAME_LIMIT = 1_000_000
-
 
 def _has_data(path: str) -> bool:
     fs, p = filesystem(path)
@@ -39,12 +36,10 @@ class LinkDiscovery:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = first_per_name(valid_links(batch)).select(*SIGHTING_COLUMNS).checkpoint(eager=True)
+        firsts = store(first_per_name(valid_links(batch)).select(*SIGHTING_COLUMNS), "batch-names")
         if _has_data(self.table_path):
             seen = spark.read.parquet(self.table_path).where(F.col("batch_id") < int(batch_id)).select("name")
-            names = firsts.select("name")
-            small = names.count() <= BROADCAST_NAME_LIMIT
-            known = seen.join(F.broadcast(names) if small else names, "name", "left_semi").distinct()
+            known = seen.join(firsts.select("name"), "name", "left_semi")
             firsts = firsts.join(known, "name", "left_anti")
         firsts.write.mode("overwrite").parquet(f"{self.table_path}/batch_id={int(batch_id)}")
 

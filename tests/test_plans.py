@@ -8,6 +8,9 @@ import re
 import pytest
 
 from lakeferry.plans import archive_jobs, ledger_jobs, listing_jobs
+from lakeferry.sources import tables
+from lakeferry.sources.storage import Area
+from lakeferry.sources.transport import ArchiveTransport, PageArchive, fetch_files
 
 from tests.conftest import data_dir
 
@@ -70,3 +73,24 @@ def test_ledger_scans_are_pruned(spark):
 )
 def test_no_row_at_a_time_python(spark, job):
     assert "BatchEvalPython" not in _plan(job(spark, data_dir("sf0.001")))
+
+
+def _shuffles_of(plan: str, column: str) -> int:
+    inputs = re.findall(r"^\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan, flags=re.M)
+    return sum(bool(re.search(rf"\b{column}#", i)) for i in inputs)
+
+
+def test_archived_bodies_move_once_at_most(spark):
+    """Without broadcasts, as for large tables."""
+    root = data_dir("sf0.001")
+    requests = tables.file_ledger(spark, root).select("id", "url", "staging_path")
+    archive = ArchiveTransport(tables.http_responses(spark, root))
+    pages = PageArchive(tables.listing_pages(spark, root))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles_of(_plan(archive.fetch_to_staging(requests, Area("/s", "/s"), ["id"])), "body") == 1
+        assert _shuffles_of(_plan(fetch_files(requests, archive)), "body") == 0
+        assert _shuffles_of(_plan(pages.fetch_pages(tables.listing_pages(spark, root))), "html") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

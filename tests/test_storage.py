@@ -5,7 +5,16 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakeferry.sources.storage import Area, copy_to_lake, ensure_bucket, read_staged, write_payloads
+from lakeferry.sources.storage import (
+    Area,
+    copy_to_lake,
+    ensure_bucket,
+    filesystem,
+    read_staged,
+    spread_files,
+    store_options,
+    write_payloads,
+)
 
 
 def test_round_trip_with_empty_and_hidden_names(spark, scratch):
@@ -85,3 +94,27 @@ def test_ledger_store_reads_latest_complete_snapshot(spark, scratch):
     assert v3 == 3 and sorted(r.id for r in open_ledger(spark, root).collect()) == [1, 2]
     same, snap = store.write(spark.createDataFrame([], LEDGER_SCHEMA), version=3)
     assert same == 3 and snap.count() == 2
+
+
+def test_rows_of_files_are_spread_over_all_cores(spark):
+    rows = spark.range(0, 400, 1, 1).withColumn("part", F.lit(None))
+    sizes = spread_files(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(r["count"] for r in sizes) < 2 * 400 / len(sizes)
+
+
+def test_object_store_clients_use_the_session_endpoint(spark):
+    # Endpoint and credentials made up for the test; building a client opens no connection.
+    settings = {"endpoint": "http://minio.example:9000", "access.key": "made-up", "secret.key": "made-up"}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.hadoop.fs.s3a.{name}", value)
+    try:
+        options = store_options(spark)
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.hadoop.fs.s3a.{name}")
+    assert dict(options)["endpoint_override"] == "minio.example:9000" and dict(options)["scheme"] == "http"
+    client, path = filesystem("s3a://lake/raw/a file?.zip", options)
+    assert client.type_name == "s3" and path == "lake/raw/a file?.zip"
+    assert filesystem("s3://lake/raw/b.zip", options)[0] is client
+    assert store_options(spark) == ()
