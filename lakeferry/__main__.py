@@ -94,9 +94,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "ingest":
         result = ingest.ingest_run(pages, ledger, settings, ws, transport, tag=args.tag)
     else:
-        result = ingest.backfill_daily(pages, ledger, settings, ws, transport, tag=args.tag or "backfill")
+        result = ingest.backfill_daily(pages, ledger, settings, ws, transport, tag=args.tag)
     c = result.counts
-    print(f"links={c.links} downloaded={c.downloaded} uploaded={c.uploaded}")
+    print(f"links={c.links} downloaded={c.downloaded} uploaded={c.uploaded} tag={result.tag}")
     return 0
 
 

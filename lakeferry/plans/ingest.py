@@ -10,12 +10,14 @@
 Each stage writes its outcome table, and later stages read those back: side
 effects happen once, lineage is cut, and a rerun under the same tag starts from
 the same ledger and reuses whatever a stopped attempt finished, so replays are
-harmless.  The ledger itself changes once, when the run is complete.  The counts of a run come from ``Observation`` metrics of the writes,
-so they cost no extra pass.
+harmless.  The ledger itself changes once, when the run is complete; until then a
+stage stores only the rows it adds or decides.  The counts of a run come from
+``Observation`` metrics of the writes, so they cost no extra pass.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 from typing import Callable
@@ -40,7 +42,7 @@ from lakeferry.operators.ledger import (
 )
 from lakeferry.operators.links import valid_links
 from lakeferry.settings import RunSettings, Workspace
-from lakeferry.schemas import ERROR, LEDGER_COLUMNS, MISSING, RUN_COUNTS_SCHEMA, STAGED, UPLOADED
+from lakeferry.schemas import ERROR, LEDGER_COLUMNS, LEDGER_SCHEMA, MISSING, RUN_COUNTS_SCHEMA, STAGED, UPLOADED
 from lakeferry.sources.ledger_store import LedgerStore
 from lakeferry.sources.storage import copy_to_lake, ensure_bucket, filesystem
 
@@ -69,6 +71,7 @@ class RunResult:
     counts: RunCounts
     rejects: DataFrame | None = None
     added: DataFrame | None = None
+    tag: str | None = None
 
 
 def _complete(path: str) -> bool:
@@ -258,12 +261,15 @@ def copy_objects(rows: DataFrame, settings: RunSettings, ws: Workspace, path: st
 # ------------------------------------------------------------------ whole run
 
 
-def run_tag(settings: RunSettings) -> str:
+def new_tag(name: str) -> str:
     """A new tag: a run that is not given one never takes over another's work."""
-    name = "run" if settings.run_id is None else f"run-{settings.run_id}"
     return f"{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_tag(settings: RunSettings) -> str:
+    return new_tag("run" if settings.run_id is None else f"run-{settings.run_id}")
+
+
 def starting_ledger(ledger: DataFrame, run_dir: str) -> DataFrame:
     """The ledger that the run in ``run_dir`` began from.  It is stored when the
     run starts; a restart goes on from it, whatever the ledger holds by then."""
@@ -324,19 +330,20 @@ def ingest_run(
     Calling again with the ``tag`` of a stopped run resumes it."""
     notify = after_stage or (lambda stage: None)
     store = LedgerStore(ws.ledger_root)
-    run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
+    tag = tag or run_tag(settings)
+    run_dir = f"{ws.work_root}/{tag}"
     base = starting_ledger(ledger, run_dir)
     added, rejects, n_links = register_stage(pages, base, settings, ws, run_dir, order, run_ts, links)
     notify("register")
     classified, downloaded = download_stage(added, ws, transport, run_dir)
-    downloaded_ledger, _ = materialize(base.unionByName(classified), f"{run_dir}/ledger_staged")
+    registered, _ = materialize(classified, f"{run_dir}/registered")
     notify("download")
-    _, published, uploaded = publish_stage(downloaded_ledger, settings, ws, run_dir)
+    _, published, uploaded = publish_stage(base.unionByName(registered), settings, ws, run_dir)
     _, final = store.write(published, version)
     counts = RunCounts(n_links, downloaded, uploaded)
     record_counts(pages.sparkSession, counts, run_dir)
     notify("publish")
-    return RunResult(final, counts, rejects, added)
+    return RunResult(final, counts, rejects, added, tag)
 
 
 def replay_runs(
@@ -372,7 +379,7 @@ def backfill_daily(
     settings: RunSettings,
     ws: Workspace,
     transport,
-    tag: str = "backfill",
+    tag: str | None = None,
 ) -> RunResult:
     """Ingestion as a daily schedule would have run it: one run per UTC
     capture day, in day order, each stamped with the next day's midnight.
@@ -380,15 +387,13 @@ def backfill_daily(
     Runs with fixed settings only interact through the ledger, and a row
     changes at most on the day it is registered (or, for rows already in the
     ledger, on the first day).  So the schedule is planned as one job that
-    orders links by (day, page, link) and stamps each row with its own day;
-    the state after every day is written as a ledger history partitioned by
-    day, where the snapshot after day ``d`` is the union of partitions up to
-    ``d``.
+    orders links by (day, page, link) and stamps each row with its own day.
+    The state after every day is kept as a history partitioned by that day,
+    which :func:`ledger_as_of` reads by the ``tag`` of the result.
     """
+    tag = tag or new_tag("backfill")
     day = day_of(F.col("fetched_at"))
-    dated = pages.withColumn("run_day", day).withColumn(
-        "run_ts", F.to_timestamp_ntz(F.date_from_unix_date(F.col("run_day") + 1).cast("string"))
-    )
+    dated = pages.withColumn("run_day", day).withColumn("run_ts", run_time(F.col("run_day")))
     result = ingest_run(
         dated,
         ledger,
@@ -399,10 +404,35 @@ def backfill_daily(
         order=["run_day", "page_id", "id"],
         run_ts=F.col("run_ts"),
     )
-    first_day = pages.agg(F.min(day).alias("d")).first()["d"]
-    registered_on = result.added.select("id", F.col("run_day").alias("_day"))
-    history = result.ledger.join(registered_on, "id", "left").withColumn(
-        "day", F.date_from_unix_date(F.coalesce(F.col("_day"), F.lit(first_day)))
-    ).drop("_day")
-    history.write.mode("overwrite").partitionBy("day").parquet(f"{ws.work_root}/{tag}/daily_history")
+    first_day = F.lit(pages.agg(F.min(day).alias("d")).first()["d"]).cast("int")
+    run_dir = f"{ws.work_root}/{tag}"
+    before = pages.sparkSession.read.schema(LEDGER_SCHEMA).parquet(f"{run_dir}/ledger_before")
+    old = before.select("id", F.struct(*LEDGER_COLUMNS).alias("_before"))
+    new = result.added.select("id", F.col("run_day").alias("_day"))
+    kept = F.struct(*LEDGER_COLUMNS).eqNullSafe(F.col("_before"))
+    history = result.ledger.join(old, "id", "left").join(new, "id", "left").select(
+        *LEDGER_COLUMNS,
+        F.when(~kept, run_time(F.coalesce("_day", first_day))).alias("changed_by"),
+        F.date_from_unix_date(F.coalesce("_day", first_day)).alias("day"),
+    )
+    history.write.mode("overwrite").partitionBy("day").parquet(f"{run_dir}/daily_history")
     return result
+
+
+def run_time(day: Column) -> Column:
+    """When the daily run over the captures of ``day`` takes place: the next midnight."""
+    return F.to_timestamp_ntz(F.date_from_unix_date(day + 1).cast("string"))
+
+
+def ledger_as_of(spark: SparkSession, ws: Workspace, tag: str, when: dt.datetime) -> DataFrame:
+    """The ledger as the last daily run of backfill ``tag`` at or before ``when``
+    left it, with the time of the run that last changed each row (``changed_by``,
+    NULL for rows still as they were before the first run).  Reads only the days
+    up to then."""
+    run_dir = f"{ws.work_root}/{tag}"
+    history = spark.read.parquet(f"{run_dir}/daily_history")
+    then = history.where(F.col("day") < F.lit(when.date())).drop("day")
+    if not then.isEmpty():
+        return then
+    before = spark.read.schema(LEDGER_SCHEMA).parquet(f"{run_dir}/ledger_before")
+    return before.withColumn("changed_by", F.lit(None).cast("timestamp_ntz"))

@@ -11,6 +11,8 @@ from lakeferry.functions.paths import staging_path as staging_path_expr
 from lakeferry.operators import ledger as ledger_ops
 from lakeferry.operators import ledger_reports as reports
 from lakeferry.operators.runs import filter_prefix_per_run, object_key_per_run, publish_candidates_per_run
+from lakeferry.operators.links import valid_links
+from lakeferry.plans import recovery
 from lakeferry.plans.ingest import publish_candidates as run_candidates
 from lakeferry.settings import (
     RECORDED_BUCKET,
@@ -23,6 +25,7 @@ from lakeferry.sources import tables
 from lakeferry.sources.csv_export import export_csv as export_csv_op
 from lakeferry.sources.csv_export import read_csv_strings
 from lakeferry.sources.ledger_store import LedgerStore, open_ledger as open_ledger_op
+from lakeferry.sources.transport import ArchiveTransport
 from lakeferry.schemas import ERROR, MISSING, UPLOADED
 
 # Names probed by ``name_exists``: an exact name, its upper-case and
@@ -44,6 +47,29 @@ def open_ledger(spark: SparkSession, root: str) -> DataFrame:
     return open_ledger_op(spark, ws.ledger_root)
 
 
+def retry_failed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger after downloading its failed and missing files once more,
+    replayed from the crawl archive."""
+    ws = new_workspace(spark, RECORDED_STAGING_ROOT, "retry")
+    return recovery.retry_failed_files(
+        tables.file_ledger(spark, root), ws, ArchiveTransport(tables.http_responses(spark, root))
+    )
+
+
+def rebuild_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """A lost ledger, rebuilt from the lake, the staging area and the captures."""
+    ws = new_workspace(spark, RECORDED_STAGING_ROOT, "rebuild")
+    ledger, _ = recovery.rebuild_ledger(
+        valid_links(tables.listing_pages(spark, root)),
+        tables.staging_listing(spark, root),
+        tables.lake_objects(spark, root),
+        ws,
+        bucket=RECORDED_BUCKET,
+        key_prefix="raw",
+    )
+    return ledger
+
+
 def staged_files(spark: SparkSession, root: str) -> DataFrame:
     return ledger_ops.staged_files(tables.file_ledger(spark, root))
 

@@ -96,12 +96,23 @@ def test_backfill_matches_daily_sequential_runs(spark, scratch):
     responses = rows(root, "http_responses")
     listed = {r["staging_path"] for r in rows(root, "staging_listing")}
     staged = set()
+    first = min(by_day)
+    states = {dt.datetime.combine(first, dt.time(23)): (ledger, {})}
+    changed = {}
     for day in sorted(by_day):
         run_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        before = {r["id"]: dict(r) for r in ledger}
         ledger, _, staged = sequential_model.run(
             by_day[day], ledger, responses, listed, replace(settings, run_ts=run_ts), staged, RECORDED_STAGING_ROOT
         )
+        changed = changed | {r["id"]: run_ts for r in ledger if before.get(r["id"]) != r}
+        states[run_ts] = (ledger, changed)
     assert ledger_key(result.ledger.collect()) == ledger_key(ledger)
+    times = sorted(states)
+    for when in {*times[:3], times[len(times) // 2], times[-1]}:
+        then = ingest.ledger_as_of(spark, ws, result.tag, when).collect()
+        assert ledger_key(then) == ledger_key(states[when][0])
+        assert {r.id: r.changed_by for r in then if r.changed_by} == states[when][1]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
