@@ -13,8 +13,11 @@ windows always fall under equal minimisers.  So:
    Runs whose minimiser occurs once in the corpus are unique and drop out.
 2. Runs with equal tokens repeat each other whole; only the first goes on.
 3. Where different runs share a minimiser, they may still have windows in
-   common.  Each travels once, as one packed string, to its minimiser's bucket,
-   where sorting its windows finds those that repeat an earlier one.
+   common.  Each travels once, as one packed string, to its minimiser's bucket.
+   There, windows of words are sorted.  For bytes, where runs are long and
+   overlap heavily, a run-length index of many buckets at a time yields the
+   long matches.  No match is missed between two indexes, since equal windows
+   share a bucket.
 
 A bucket is one task's work as long as it holds a bounded number of different
 runs.  A larger one (a short passage in a great many contexts) is split into
@@ -31,6 +34,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.deploy import ship_package
+from lakeferry.llm.run_index import MAX_SYMBOLS, repeated_strings
 from lakeferry.llm.tables import store
 
 # Windows handled at once, so that very long texts take bounded memory.
@@ -49,6 +54,12 @@ _PLACE = np.uint64((1 << 20) - 1)
 # Different runs of one minimiser compared in one task, at most.
 MAX_BUCKET = 10_000
 
+# Bytes of packed runs in one run-length index, unless a bucket holds more.
+INDEX_BYTES = 1 << 20
+
+# Rows after which a task hands on its results.
+OUTPUT_ROWS = 10_000
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -60,6 +71,12 @@ class Windows:
     size: int
     gram: int
 
+    @property
+    def bucket_runs(self) -> int:
+        """Different runs that one bucket may hold.  A run has fewer than
+        twice ``size`` tokens, and a bucket of bytes must fit into an index."""
+        return MAX_BUCKET if self.words else min(MAX_BUCKET, MAX_SYMBOLS // (2 * self.size))
+
     def tokens(self, data: bytes) -> Sequence:
         return data.split() if self.words else data
 
@@ -196,6 +213,22 @@ def repeated_in_bucket(packed: Sequence[bytes], windows: Windows) -> list[list[t
     return out
 
 
+def _blocks(rows: Iterator[dict], most: int) -> Iterator[list[dict]]:
+    """Rows, sorted by bucket, in blocks of whole buckets: as many as fit into
+    ``most`` bytes, and one at least."""
+    block, held = [], 0
+    for _, own in groupby(rows, key=itemgetter("anchor")):
+        bucket = list(own)
+        size = sum(len(r["packed"]) + 1 for r in bucket)
+        if block and held + size > most:
+            yield block
+            block, held = [], 0
+        block += bucket
+        held += size
+    if block:
+        yield block
+
+
 def _compare_buckets(packed: DataFrame, windows: Windows) -> DataFrame:
     """Windows of packed runs that repeat an earlier run of their bucket."""
     schema = T.StructType([packed.schema["key"], packed.schema["twin"]]).add("begin", "long").add("end", "long")
@@ -203,28 +236,27 @@ def _compare_buckets(packed: DataFrame, windows: Windows) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = None
 
-        def compared(bucket: list[dict]) -> Iterator[tuple]:
-            if len(bucket) > 1:
-                for r, found in zip(bucket, repeated_in_bucket([r["packed"] for r in bucket], windows), strict=True):
-                    for b, e in found:
-                        yield r["key"], r["twin"], r["first"] + b, r["first"] + e
-
-        def rows(out: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*out, strict=True)) or [()] * 4
-            return pa.record_batch(
-                [pa.array(c, t) for c, t in zip(columns, (kind, pa.int64(), pa.int64(), pa.int64()), strict=True)], names=schema.names)
-
-        bucket: list[dict] = []
-        for b in batches:
-            kind, out = b.schema.field("key").type, []
-            for r in b.to_pylist():
-                if bucket and bucket[0]["anchor"] != r["anchor"]:
-                    out += compared(bucket)
-                    bucket = []
-                bucket.append(r)
-            yield rows(out)
-        if bucket:
-            yield rows(list(compared(bucket)))
+        def rows() -> Iterator[dict]:
+            nonlocal kind
+            for b in batches:
+                kind = b.schema.field("key").type
+                yield from b.to_pylist()
+
+        def batch(out: list[tuple]) -> pa.RecordBatch:
+            columns = zip(zip(*out, strict=True), (kind, pa.int64(), pa.int64(), pa.int64()), strict=True)
+            return pa.record_batch([pa.array(c, t) for c, t in columns], names=schema.names)
+
+        out: list[tuple] = []
+        for block in _blocks(rows(), 0 if windows.words else INDEX_BYTES):
+            texts = [r["packed"] for r in block]
+            repeated = repeated_in_bucket(texts, windows) if windows.words else repeated_strings(texts, windows.size)
+            for r, found in zip(block, repeated, strict=True):
+                out += [(r["key"], r["twin"], r["first"] + b, r["first"] + e) for b, e in found]
+            if len(out) >= OUTPUT_ROWS:
+                yield batch(out)
+                out = []
+        if out:
+            yield batch(out)
 
     ordered = packed.repartition("anchor").sortWithinPartitions("anchor", "key", "twin", "first")
     return ordered.select("key", "twin", "first", "anchor", "packed").mapInArrow(run, schema)
@@ -269,7 +301,7 @@ def repeated_windows(texts: DataFrame, windows: Windows) -> DataFrame:
         "key", "twin", F.col("first").alias("begin"), (F.col("first") + F.col("count")).alias("end")
     )
     mixed = first.where("mixed")
-    large = store(mixed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MAX_BUCKET).select("anchor"), "large-buckets")
+    large = store(mixed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > windows.bucket_runs).select("anchor"), "large-buckets")
     marked = mixed.join(large.withColumn("large", F.lit(True)), "anchor", "left").select(
         "at.*", "count", "anchor", F.coalesce("large", F.lit(False)).alias("large")
     )
