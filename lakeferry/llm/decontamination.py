@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.deploy import ship_package
+from lakeferry.sources.arrow_types import arrow_type
 
 # Edits allowed per character of an item.
 ERROR_RATE = 0.1
@@ -168,6 +169,7 @@ def find_items(
     ship_package(docs.sparkSession)
     packed = docs.select(F.struct(*keep).alias("doc"), F.col(text).alias("text"))
     item_type = T.StructField("item", items.schema[item_key].dataType)
+    key_type = arrow_type(item_type.dataType)
     schema = T.StructType([packed.schema["doc"], item_type]).add("distance", "integer").add("end", "integer")
 
     def scan(block: tuple[tuple[object, str], ...]) -> DataFrame:
@@ -182,7 +184,7 @@ def find_items(
                 if rows:
                     keys, distances, ends = zip(*found, strict=True)
                     yield pa.record_batch(
-                        [b.column("doc").take(pa.array(rows)), pa.array(keys), pa.array(distances, pa.int32()),
+                        [b.column("doc").take(pa.array(rows)), pa.array(keys, key_type), pa.array(distances, pa.int32()),
                          pa.array(ends, pa.int32())], names=["doc", "item", "distance", "end"])
 
         return packed.mapInArrow(run, schema)
