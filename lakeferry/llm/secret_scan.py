@@ -42,6 +42,11 @@ KINDS = ("assign", "access", "hex", "random")
 # Characters per token below which a string counts as random.
 MIN_EFFICIENCY = 2.4
 
+# The same for strings without digits or inner changes of case.  Long compound
+# words look like that and can fall below the other limit; of random strings of
+# 24 letters, 94% of the small and 99% of the capital ones fall below this one.
+MIN_SINGLE_CASE = 2.0
+
 # How the vocabulary splits text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -63,15 +68,17 @@ def fixed_spans(text: str) -> list[Span]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def random_spans(text: str, encoding: tiktoken.Encoding, least: float = MIN_EFFICIENCY) -> list[Span]:
+def random_spans(
+    text: str, encoding: tiktoken.Encoding, least: float = MIN_EFFICIENCY, single_case: float = MIN_SINGLE_CASE
+) -> list[Span]:
     """(start, kind, end) of long strings that the vocabulary compresses
-    badly.  Random secrets mix letters with digits or capitals with small
-    letters inside, so plain words are not tokenized."""
+    badly.  Strings that could be plain words, all in one case, have a stricter
+    limit."""
     found = []
     for m in LONG.finditer(text):
         s = m[0]
         mixed = any(c.isdigit() for c in s) or not (s[1:].islower() or s.isupper())
-        if mixed and not KNOWN.fullmatch(s) and len(s) < least * len(encoding.encode_ordinary(s)):
+        if not KNOWN.fullmatch(s) and len(s) < (least if mixed else single_case) * len(encoding.encode_ordinary(s)):
             found.append((m.start(), 3, m.end()))
     return found
 
