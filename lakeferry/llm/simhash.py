@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,10 +237,14 @@ def near_duplicates(prints: DataFrame, key: str = "doc_id", distance: int = 2) -
 
 
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The documents without near duplicates: the one with the smallest key
-    stays in each group.  Of rows that repeat a key, one stays."""
-    prints = store(fingerprints(docs, text, [key], shingle).select(f"doc.{key}", "fingerprint"), "document-prints")
-    dropped = near_duplicates(prints, key, distance).where(F.col(key) != F.col("component_id")).select(F.col(key).alias("id"))
-    first = F.row_number().over(Window.partitionBy(f"doc.{key}").orderBy(F.xxhash64(f"doc.{text}")))
-    kept = docs.select(F.struct("*").alias("doc")).join(store(dropped, "near-copies"), F.col(f"doc.{key}") == F.col("id"), "left_anti")
-    return kept.withColumn("copy", first).where("copy = 1").select("doc.*")
+    """The documents without near duplicates: exactly one row of each group
+    stays, that with the smallest key.  Rows are told apart by more than their
+    key, so different texts under one key, or under none, are judged each on
+    its own.  Rows without a key come last."""
+    others = F.to_json(F.struct(*[c for c in docs.columns if c != text]))
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("twin"), F.xxhash64(others).alias("others"))
+    placed = docs.select(place.alias("place"), F.col(text).alias("text"))
+    prints = store(fingerprints(placed, keep=["place"], shingle=shingle).select("doc.place", "fingerprint"), "document-prints")
+    first = store(near_duplicates(prints, "place", distance).where("place = component_id").select("place"), "first-of-group")
+    rows = docs.select(place.alias("place"), F.struct("*").alias("doc"))
+    return rows.join(first, "place", "left_semi").dropDuplicates(["place"]).select("doc.*")
