@@ -25,7 +25,7 @@ single windows, which are grouped by digest.
 
 Null texts are empty.  Rows with the same key and different texts are separate
 documents, in order of a hash of the text; rows equal in both are one document.
-A null key comes before all others and nothing is removed from its text.
+Null keys count as equal and come before all others.
 """
 
 from __future__ import annotations
@@ -163,16 +163,28 @@ def _list_runs(texts: DataFrame, windows: Windows) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
+def _join_documents(texts: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
+    """``texts`` with ``column`` of ``found``, which has one row a document."""
+    own = found.select(F.col("key").alias("own_key"), F.col("twin").alias("own_twin"), column)
+    same = F.col("key").eqNullSafe(F.col("own_key")) & (F.col("twin") == F.col("own_twin"))
+    return texts.join(own, same, how).select("key", "twin", "data", column)
+
+
 def _pack(texts: DataFrame, first: DataFrame, windows: Windows) -> DataFrame:
-    """``first`` (runs by document) with each run's tokens as one string."""
+    """``first`` (runs by document) with each run's tokens as one string.  A
+    document that stands in several rows is packed once by each task at most."""
     wanted = first.groupBy("key", "twin").agg(F.collect_list(F.struct("first", "count", "anchor", "large")).alias("runs"))
     schema = T.StructType([texts.schema["key"], texts.schema["twin"]]).add("first", "long").add("anchor", "long")
     schema = schema.add("large", "boolean").add("packed", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for b in batches:
             rows, out = [], []
-            for i, (data, own) in enumerate(zip(b.column("data").to_pylist(), b.column("runs").to_pylist(), strict=True)):
+            for i, (key, twin, data, own) in enumerate(zip(*(b.column(c).to_pylist() for c in ("key", "twin", "data", "runs")), strict=True)):
+                if (key, twin) in seen:
+                    continue
+                seen.add((key, twin))
                 tokens = windows.tokens(data)
                 for r in own:
                     packed = windows.join(tokens[r["first"]:r["first"] + r["count"] + windows.size - 1])
@@ -184,7 +196,7 @@ def _pack(texts: DataFrame, first: DataFrame, windows: Windows) -> DataFrame:
                 columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
                 yield pa.record_batch([b.column("key").take(at), b.column("twin").take(at), *columns], names=schema.names)
 
-    return texts.join(wanted, ["key", "twin"]).select("key", "twin", "data", "runs").mapInArrow(run, schema)
+    return _join_documents(texts, wanted, "runs", "inner").mapInArrow(run, schema)
 
 
 def _stretches(flags: Sequence[bool]) -> list[tuple[int, int]]:
@@ -230,7 +242,8 @@ def _blocks(rows: Iterator[dict], most: int) -> Iterator[list[dict]]:
 
 
 def _compare_buckets(packed: DataFrame, windows: Windows) -> DataFrame:
-    """Windows of packed runs that repeat an earlier run of their bucket."""
+    """Windows of packed runs that repeat an earlier run of their bucket.  A
+    run that was packed more than once is no repeat of itself."""
     schema = T.StructType([packed.schema["key"], packed.schema["twin"]]).add("begin", "long").add("end", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,9 +251,13 @@ def _compare_buckets(packed: DataFrame, windows: Windows) -> DataFrame:
 
         def rows() -> Iterator[dict]:
             nonlocal kind
+            place, before = itemgetter("anchor", "key", "twin", "first"), None
             for b in batches:
                 kind = b.schema.field("key").type
-                yield from b.to_pylist()
+                for r in b.to_pylist():
+                    if place(r) != before:
+                        yield r
+                    before = place(r)
 
         def batch(out: list[tuple]) -> pa.RecordBatch:
             columns = zip(zip(*out, strict=True), (kind, pa.int64(), pa.int64(), pa.int64()), strict=True)
@@ -349,4 +366,4 @@ def remove_repeats(docs: DataFrame, windows: Windows, key: str = "doc_id", text:
             yield pa.record_batch(
                 [b.column("key"), pa.array(sizes, pa.int64()), pa.array(removed, arrow), pa.array(kept, pa.binary())], names=schema.names)
 
-    return texts.join(spans, ["key", "twin"], "left").select("key", "data", "stretches").mapInArrow(run, schema)
+    return _join_documents(texts, spans, "stretches", "left").mapInArrow(run, schema)
