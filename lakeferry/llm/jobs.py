@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.llm.decontamination import find_items
+from lakeferry.llm.hard_negatives import mine_negatives
+from lakeferry.llm.language_model import score_texts
 from lakeferry.llm.mixing import fair_queue
 from lakeferry.llm.quality_classifier import score_quality, train_quality
 from lakeferry.llm.quality_rules import learn_rules, text_counts, unpack_counts, verdict
@@ -15,6 +17,8 @@ from lakeferry.llm.secret_scan import scan_secrets
 from lakeferry.llm.sharding import assign_shards
 from lakeferry.llm.simhash import fingerprints, near_duplicates
 from lakeferry.llm.tables import store, word_count
+from lakeferry.llm.vectors import whole_vector
+from lakeferry.llm.whitening import fit_whitening, whiten
 from lakeferry.sources.tables import read_table
 
 # Documents scoring at least this are predicted to be good.
@@ -138,3 +142,41 @@ def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.col("size").alias("n_bytes"), _removed().alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+# Components of embeddings are taken in steps of one 256th.
+VECTOR_SCALE = 256
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.  Every seventh row has its
+    label moved on by one, so that labels are not all alike within a cluster."""
+    rows = read_table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long").alias("label"),
+        whole_vector(F.col("embedding"), VECTOR_SCALE).alias("vector"),
+    )
+    return mine_negatives(rows, F.col("id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four largest principal components, at unit variance."""
+    rows = read_table(spark, root, "embeddings").select("vec_id", whole_vector(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    model = fit_whitening(rows)
+    n, shares, error = (model.n, model.variances / model.total, model.error) if model else (0, [0.0], 0.0)
+    values = whiten(rows, model, keep=["vec_id"]).select("doc.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return values.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(F.array(*[F.lit(float(s)) for s in shares]), F.col("at") + 1).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model that never saw the held-out seventh."""
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(read_table(spark, root, "documents"), ~unseen, keep=["doc_id"])
+    return scored.select("doc.doc_id", "tokens", "known", "train_tokens", "base", "score").select(
+        "doc_id", unseen.alias("held_out"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
+        "train_tokens", F.col("base").alias("base_score"), "score",
+    )
