@@ -35,7 +35,7 @@ from lakeferry.deploy import ship_package
 from lakeferry.llm.tables import store
 
 # Bytes of text in a block, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 # One training text in so many is held out to learn the weights.
 HELD_OUT = 8
