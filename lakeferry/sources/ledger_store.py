@@ -1,110 +1,22 @@
-"""Ledger snapshots on shared storage.
-
-Parquet tables cannot be updated in place, so every state of the ledger is a
-new numbered snapshot folder ``<root>/v<number>``.  Spark writes ``_SUCCESS``
-when a write commits; readers take the highest-numbered snapshot that has it,
-so a snapshot that a stopped writer left incomplete is never read.  Writers
-number after every existing folder, complete or not, and never overwrite a
-complete snapshot.  One writer per ledger is assumed.
-"""
+"""The file ledger on shared storage: numbered snapshots and the changes between them."""
 
 from __future__ import annotations
 
-import posixpath
-import re
-
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.operators.ledger import conform_ledger, empty_ledger
 from lakeferry.schemas import LEDGER_SCHEMA
-from lakeferry.sources.storage import filesystem
-
-_SNAPSHOT = re.compile(r"^v(\d{8})$")
-
-
-class SnapshotStore:
-    """Numbered snapshots of one table under ``root``; ``schema`` fixes how
-    snapshots are read and what an empty table looks like."""
-
-    def __init__(self, root: str, schema=None):
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _empty(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([], self.schema)
-
-    def _conform(self, df: DataFrame) -> DataFrame:
-        return df
-
-    def _numbers(self) -> list[int]:
-        """Snapshot numbers present, complete or not (one folder listing)."""
-        fs, base = filesystem(self.root)
-        fs.create_dir(base, recursive=True)
-        found = []
-        for info in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
-            m = _SNAPSHOT.match(posixpath.basename(info.path))
-            if info.type == pafs.FileType.Directory and m:
-                found.append(int(m.group(1)))
-        return sorted(found)
+from lakeferry.sources.change_store import ChangeStore
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
 
-    def is_complete(self, version: int) -> bool:
-        fs, base = filesystem(self.path(version))
-        return fs.get_file_info(posixpath.join(base, "_SUCCESS")).type == pafs.FileType.File
-
-    def latest_version(self) -> int | None:
-        """Number of the latest complete snapshot, or None.  Completeness is
-        checked from the newest down, so the cost does not grow with the
-        number of old snapshots."""
-        for v in reversed(self._numbers()):
-            if self.is_complete(v):
-                return v
-        return None
-
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        """The ledger at ``version`` (default: latest complete), or an empty
-        ledger with the fixed schema when there is none."""
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return self._empty(spark)
-        reader = spark.read.schema(self.schema) if self.schema is not None else spark.read
-        return reader.parquet(self.path(v))
-
-    def write(self, table: DataFrame, version: int | None = None) -> tuple[int, DataFrame]:
-        """Write ``table`` as a new snapshot and return ``(version, snapshot)``,
-        the snapshot read back so that later steps do not recompute it.
-
-        With an explicit ``version`` the write is idempotent: a complete
-        snapshot of that number is kept as it is, an incomplete one replaced.
-        """
-        spark = table.sparkSession
-        if version is None:
-            existing = self._numbers()
-            version = (existing[-1] + 1) if existing else 1
-        elif self.is_complete(version):
-            return version, self.read(spark, version)
-        self._conform(table).write.mode("overwrite").parquet(self.path(version))
-        return version, self.read(spark, version)
-
-
-class LedgerStore(SnapshotStore):
-    """Numbered ledger snapshots under ``root``, always with the ledger schema."""
+class LedgerStore(ChangeStore):
+    """Numbered versions of the ledger under ``root``, always with the ledger schema."""
 
     def __init__(self, root: str):
-        super().__init__(root, LEDGER_SCHEMA)
-
-    def _empty(self, spark: SparkSession) -> DataFrame:
-        return empty_ledger(spark)
-
-    def _conform(self, df: DataFrame) -> DataFrame:
-        return conform_ledger(df)
+        super().__init__(root, LEDGER_SCHEMA, ["id"])
 
 
 def open_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete ledger snapshot under ``root`` (created when absent),
+    """The latest complete ledger version under ``root`` (created when absent),
     or an empty ledger."""
     return LedgerStore(root).read(spark)
 
