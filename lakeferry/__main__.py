@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from lakeferry.plans import archive_jobs, ingest, ledger_jobs, listing_jobs
 from lakeferry.settings import RunSettings, Workspace
-from lakeferry.sources.ledger_store import open_ledger
+from lakeferry.sources.ledger_store import current_version
 from lakeferry.sources.storage import Area
 from lakeferry.sources.transport import HttpTransport
 
@@ -89,7 +89,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     )
     ws = Workspace(ledger_root=args.ledger, staging=Area(args.staging), lake_root=args.lake, work_root=args.work)
     pages = spark.read.parquet(args.pages)
-    ledger = open_ledger(spark, args.ledger)
+    ledger = current_version(spark, args.ledger)
     transport = HttpTransport(timeout=args.timeout, partitions=args.fetch_partitions)
     if args.command == "ingest":
         result = ingest.ingest_run(pages, ledger, settings, ws, transport, tag=args.tag)

@@ -49,6 +49,20 @@ def ledger_names(ledger: DataFrame) -> DataFrame:
     return ledger.select("name").where(F.col("name").isNotNull())
 
 
+# Names up to which a lookup is a filter on the ledger's scan instead of a join.
+FEW_NAMES = 1000
+
+
+def rows_named(ledger: DataFrame, names: DataFrame) -> DataFrame:
+    """Ledger rows that carry one of the stored ``names``.  The ledger stays where it
+    is: a few names become a filter that its files are skipped by; more are joined
+    from the ledger's side, so that Spark can broadcast them while they are small."""
+    few = [r[0] for r in names.select("name").where("name is not null").limit(FEW_NAMES + 1).collect()]
+    if len(few) <= FEW_NAMES:
+        return ledger.where(F.col("name").isin(few)) if few else ledger.where(F.lit(False))
+    return ledger.join(names.select("name"), "name", "left_semi").select(*ledger.columns)
+
+
 def known_links(links: DataFrame, ledger: DataFrame) -> DataFrame:
     """Links whose name the ledger already holds, in any status; one row per link."""
     return links.join(ledger_names(ledger), "name", "left_semi").select(*links.columns)

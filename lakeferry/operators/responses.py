@@ -197,23 +197,37 @@ def payload_size_quantiles(responses: DataFrame, accuracy: int = 100_000) -> Dat
 def mirror_failover(responses: DataFrame, names: DataFrame) -> DataFrame:
     """Per URL with a failure: whether a URL on another host that shares a file
     name with it was fetched after its earliest failure, and the first such
-    fetch.  ``names`` holds the known (``url``, ``name``) pairs."""
+    fetch.  ``names`` holds the known (``url``, ``name``) pairs.
+
+    Failures and fetches of a name are swept once, backwards in time, by month, so
+    that the events of a busy name are many tasks' work.  The sweep carries the next
+    fetch and the next one on another host than that.  For later months, the first
+    fetches on two hosts are enough."""
     ok = F.coalesce(is_ok(), F.lit(False))
-    named = store(names.where("url is not null and name is not null").distinct(), "url-names")
-    failed = store(responses.where(~ok).groupBy("url").agg(F.min("requested_at").alias("failed_at")), "first-failures")
-    mirrors = named.select(F.col("url").alias("mirror_url"), "name")
-    pairs = store(
-        failed.join(named, "url").join(mirrors, "name")
-        .where(url_host(F.col("url")) != url_host(F.col("mirror_url")))
-        .select("url", "failed_at", "mirror_url").distinct(),
-        "mirrors",
-    )
-    fetched = responses.where(ok).select(F.col("url").alias("mirror_url"), "requested_at", "response_id")
-    first = (
-        pairs.join(fetched, "mirror_url").where("requested_at > failed_at")
-        .groupBy("url").agg(F.min(F.struct("requested_at", "response_id", "mirror_url")).alias("first"))
+    named = names.where("url is not null and name is not null").distinct()
+    failed = store(responses.where(~ok).groupBy("url").agg(F.min("requested_at").alias("at")), "first-failures")
+    fetch = F.struct("requested_at", "response_id", "url", url_host(F.col("url")).alias("host"))
+    fetched = responses.where(ok).select("url", F.col("requested_at").alias("at"), fetch.alias("fetch"))
+    events = store(
+        failed.withColumn("fetch", F.lit(None).cast(fetched.schema["fetch"].dataType)).unionByName(fetched).join(named, "url")
+        .select("name", "url", url_host(F.col("url")).alias("host"), "at", "fetch", F.trunc("at", "month").alias("month"))
+        .where("host is not null"),
+        "mirror-events",
     )
+    latest_first = Window.partitionBy("name", "month").orderBy(F.desc("at"), F.col("fetch").isNotNull(), F.desc("fetch.response_id"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    swept = events.withColumn("next", F.last("fetch", ignorenulls=True).over(later))
+    elsewhere = F.when(F.col("next.host") != F.col("host"), F.col("next"))
+    turns = swept.withColumn("elsewhere", elsewhere).withColumn("turn", F.when(F.col("fetch").isNotNull(), F.col("elsewhere")))
+    found = F.coalesce("elsewhere", F.last("turn", ignorenulls=True).over(later)).alias("found")
+    same_month = turns.select("url", "fetch", found).where("fetch is null").drop("fetch")
+
+    hosts = events.where("fetch is not null").groupBy("name", "month", "host").agg(F.min("fetch").alias("found"))
+    two = hosts.withColumn("n", F.row_number().over(Window.partitionBy("name", "month").orderBy("found"))).where("n <= 2")
+    lost = events.where("fetch is null").select("url", "name", F.col("host").alias("own_host"), F.col("month").alias("own_month"))
+    next_months = lost.join(two, "name").where((F.col("month") > F.col("own_month")) & (F.col("host") != F.col("own_host")))
+    first = same_month.unionByName(next_months.select("url", "found")).groupBy("url").agg(F.min("found").alias("first"))
     return failed.join(first, "url", "left").select(
-        "url", "failed_at", F.col("first").isNotNull().alias("recovered"), "first.mirror_url",
+        "url", F.col("at").alias("failed_at"), F.col("first").isNotNull().alias("recovered"), F.col("first.url").alias("mirror_url"),
         F.col("first.requested_at").alias("recovered_at"),
     )

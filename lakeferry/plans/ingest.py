@@ -10,9 +10,9 @@
 Each stage writes its outcome table, and later stages read those back: side
 effects happen once, lineage is cut, and a rerun under the same tag starts from
 the same ledger and reuses whatever a stopped attempt finished, so replays are
-harmless.  The ledger itself changes once, when the run is complete; until then a
-stage stores only the rows it adds or decides.  The counts of a run come from
-``Observation`` metrics of the writes, so they cost no extra pass.
+harmless.  The ledger itself changes once, when the run is complete, and stores
+only the rows that the run added or changed.  The counts of a run are taken from
+the outcome tables, so they are exact whatever Spark had to repeat.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyarrow import fs as pafs
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import object_key
@@ -34,15 +34,15 @@ from lakeferry.operators.ledger import (
     assign_ids,
     conform_ledger,
     constraint_violation,
-    discover_files,
     filter_prefix,
     max_ledger_id,
+    rows_named,
     stamp_registration,
     staged_files,
 )
-from lakeferry.operators.links import valid_links
+from lakeferry.operators.links import first_per_name, select_id_range, valid_links
 from lakeferry.settings import RunSettings, Workspace
-from lakeferry.schemas import ERROR, LEDGER_COLUMNS, LEDGER_SCHEMA, MISSING, RUN_COUNTS_SCHEMA, STAGED, UPLOADED
+from lakeferry.schemas import ERROR, LEDGER_COLUMNS, MISSING, RUN_COUNTS_SCHEMA, STAGED, UPLOADED
 from lakeferry.sources.ledger_store import LedgerStore
 from lakeferry.sources.storage import copy_to_lake, ensure_bucket, filesystem
 
@@ -67,11 +67,15 @@ def record_counts(spark: SparkSession, counts: RunCounts, run_dir: str) -> None:
 
 @dataclass
 class RunResult:
+    """``ledger`` is the ledger after the run; ``version``, its number in the
+    workspace, can be given to the next run in its place."""
+
     ledger: DataFrame
     counts: RunCounts
     rejects: DataFrame | None = None
     added: DataFrame | None = None
     tag: str | None = None
+    version: int | None = None
 
 
 def _complete(path: str) -> bool:
@@ -90,16 +94,6 @@ def materialize(df: DataFrame, path: str) -> tuple[DataFrame, bool]:
     return reader.parquet(path), True
 
 
-def _metric(obs: Observation, name: str, fresh: bool, fallback: DataFrame | None = None, expr: Column | None = None) -> int:
-    if fresh:
-        value = obs.get.get(name)
-        return int(value or 0)
-    if fallback is not None and expr is not None:
-        value = fallback.agg(expr.alias("v")).first()["v"]
-        return int(value or 0)
-    return 0
-
-
 # ------------------------------------------------------------------ register
 
 
@@ -116,21 +110,18 @@ def register_stage(
     """Discover and register new names.  Returns ``(added, rejects, links)``:
     the added rows (ledger columns plus the ordering columns), the rows
     quarantined by column rules, and the number of valid links seen.
-    ``links`` may carry the pages' valid links already extracted."""
-    spark = pages.sparkSession
+    ``links`` may carry the pages' valid links, extracted and stored."""
     order = order or REGISTRATION_ORDER
     extra = [c for c in order if c not in ("page_id", "id")]
-    keep = extra + (["run_ts"] if run_ts is not None and "run_ts" not in extra else [])
-    obs = Observation("links")
-    found_links = links if links is not None else valid_links(pages, keep=keep)
-    links = found_links.observe(obs, F.count(F.lit(1)).alias("links"))
+    if links is None:
+        keep = extra + (["run_ts"] if run_ts is not None and "run_ts" not in extra else [])
+        links, _ = materialize(valid_links(pages, keep=keep), f"{run_dir}/links")
     when = run_ts if run_ts is not None else registration_time(settings.run_ts)
-    found = discover_files(links, ledger, settings.start_id, settings.end_id, order)
+    in_range = select_id_range(links, settings.start_id, settings.end_id)
+    named, _ = materialize(first_per_name(in_range, order), f"{run_dir}/named")
+    found = named.join(rows_named(ledger, named).select("name"), "name", "left_anti").select(*named.columns)
     stamped = stamp_registration(found, when, ws.staging.root).withColumn("_reason", constraint_violation())
-    candidates, fresh = materialize(stamped, f"{run_dir}/candidates")
-    links_seen = _metric(obs, "links", fresh)
-    if not fresh:
-        links_seen = found_links.count()
+    candidates, _ = materialize(stamped, f"{run_dir}/candidates")
     rejects, _ = materialize(
         candidates.where(F.col("_reason").isNotNull()).select("name", "url", F.col("_reason").alias("reason")),
         f"{run_dir}/rejects",
@@ -138,11 +129,11 @@ def register_stage(
     accepted = candidates.where(F.col("_reason").isNull()).drop("_reason")
     added_path = f"{run_dir}/added"
     if _complete(added_path):
-        added = spark.read.parquet(added_path)
+        added = pages.sparkSession.read.parquet(added_path)
     else:
         numbered = assign_ids(accepted, max_ledger_id(ledger), order)
         added, _ = materialize(numbered.select(*LEDGER_COLUMNS, *[c for c in extra]), added_path)
-    return added, rejects, links_seen
+    return added, rejects, links.count()
 
 
 # ------------------------------------------------------------------ download
@@ -155,12 +146,9 @@ def download_stage(added: DataFrame, ws: Workspace, transport, run_dir: str) ->
     if not _complete(f"{run_dir}/downloads") and to_fetch.isEmpty():
         return conform_ledger(added), 0
     ws.staging.ensure()
-    obs = Observation("downloads")
     fetched = transport.fetch_to_staging(to_fetch, ws.staging, ["id"])
     done = F.coalesce(F.col("ok"), F.lit(False)) & F.coalesce(F.col("written"), F.lit(False))
-    fetched = fetched.withColumn("done", done).observe(obs, F.count_if(F.col("done")).alias("downloaded"))
-    outcomes, fresh = materialize(fetched, f"{run_dir}/downloads")
-    downloaded = _metric(obs, "downloaded", fresh, outcomes, F.count_if(F.col("done")))
+    outcomes, _ = materialize(fetched.withColumn("done", done), f"{run_dir}/downloads")
     status = (
         F.when(F.col("_done").isNull(), F.col("status"))
         .when(F.col("_done"), F.lit(STAGED))
@@ -169,7 +157,7 @@ def download_stage(added: DataFrame, ws: Workspace, transport, run_dir: str) ->
     classified = added.join(outcomes.select("id", F.col("done").alias("_done")), "id", "left").withColumn(
         "status", status
     )
-    return conform_ledger(classified), downloaded
+    return conform_ledger(classified), outcomes.where("done").count()
 
 
 def classify_download(added: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -210,10 +198,15 @@ def publish_outcome() -> Column:
 PUBLISH_OUTCOME_SCHEMA = "name string, rows bigint, status string, object_key string, size bigint"
 
 
-def publish_stage(ledger: DataFrame, settings: RunSettings, ws: Workspace, run_dir: str) -> tuple[DataFrame, DataFrame, int]:
-    """Copy the run's candidates to the lake, one copy per name.  Returns
-    ``(outcomes, ledger_after, uploaded_rows)``; outcomes are per name:
-    ``name, rows, status, object_key, size``."""
+def publish_stage(
+    before: DataFrame, added: DataFrame | None, settings: RunSettings, ws: Workspace, run_dir: str
+) -> tuple[DataFrame, DataFrame, int]:
+    """Copy the run's candidates, from the ledger ``before`` the run and the rows it
+    ``added``, to the lake, one copy per name.  Returns ``(outcomes, changed,
+    uploaded_rows)``: outcomes are per name, ``name, rows, status, object_key,
+    size``; changed are the ledger rows that the run adds or changes."""
+    added = before.where(F.lit(False)) if added is None else added
+    ledger = before.unionByName(added)
     candidates = publish_candidates(ledger, settings)
     per_name = candidates.groupBy("name").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -225,7 +218,7 @@ def publish_stage(ledger: DataFrame, settings: RunSettings, ws: Workspace, run_d
     ensure_bucket(ws.lake_root, settings.bucket)
     if not _complete(f"{run_dir}/publishes") and candidates.isEmpty():
         none = ledger.sparkSession.createDataFrame([], PUBLISH_OUTCOME_SCHEMA)
-        return none, ledger, 0
+        return none, added, 0
     copied = copy_to_lake(jobs, ws.staging, ws.lake_root, ["name", "rows", "object_key"])
     status = publish_outcome()
     shaped = copied.select(
@@ -235,14 +228,10 @@ def publish_stage(ledger: DataFrame, settings: RunSettings, ws: Workspace, run_d
         F.when(status == UPLOADED, F.col("object_key")).alias("object_key"),
         "size",
     )
-    obs = Observation("publishes")
-    shaped = shaped.observe(obs, F.sum(F.when(F.col("status") == UPLOADED, F.col("rows")).otherwise(0)).alias("uploaded"))
-    outcomes, fresh = materialize(shaped, f"{run_dir}/publishes")
-    uploaded = _metric(
-        obs, "uploaded", fresh, outcomes, F.sum(F.when(F.col("status") == UPLOADED, F.col("rows")).otherwise(0))
-    )
+    outcomes, _ = materialize(shaped, f"{run_dir}/publishes")
+    uploaded = outcomes.where(F.col("status") == UPLOADED).agg(F.sum("rows")).first()[0] or 0
     decided = outcomes.select("name", F.struct("status", "object_key").alias("_new"))
-    return outcomes, apply_name_updates(ledger, decided), uploaded
+    return outcomes, apply_name_updates(rows_named(before, outcomes).unionByName(added), decided), uploaded
 
 
 def copy_objects(rows: DataFrame, settings: RunSettings, ws: Workspace, path: str) -> DataFrame:
@@ -270,46 +259,70 @@ def run_tag(settings: RunSettings) -> str:
     return new_tag("run" if settings.run_id is None else f"run-{settings.run_id}")
 
 
-def starting_ledger(ledger: DataFrame, run_dir: str) -> DataFrame:
-    """The ledger that the run in ``run_dir`` began from.  It is stored when the
-    run starts; a restart goes on from it, whatever the ledger holds by then."""
-    return materialize(conform_ledger(ledger), f"{run_dir}/ledger_before")[0]
+def starting_ledger(spark: SparkSession, ledger: DataFrame | int, ws: Workspace, run_dir: str) -> tuple[DataFrame, int]:
+    """The ledger that the run in ``run_dir`` began from, and its version in the
+    workspace.  A restart goes on from that version, whatever the ledger holds by then.
+    A version number is used as it is; a table is stored as a snapshot first."""
+    store, path = LedgerStore(ws.ledger_root), f"{run_dir}/started_from"
+    if not _complete(path):
+        version = ledger if isinstance(ledger, int) else store.write(ledger)[0]
+        spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(path)
+    version = started_from(spark, run_dir)
+    return store.read(spark, version), version
+
+
+def started_from(spark: SparkSession, run_dir: str) -> int:
+    """Version of the ledger that the run in ``run_dir`` began from."""
+    return spark.read.parquet(f"{run_dir}/started_from").first()["version"]
+
+
+def commit_changes(
+    changed: DataFrame, began: int, ws: Workspace, version: int | None = None
+) -> tuple[int, DataFrame]:
+    """Write the rows that a run added or changed as the next ledger version; returns
+    it with its number.  If the ledger moved on since the run began from version
+    ``began``, the run's own state is stored whole."""
+    store = LedgerStore(ws.ledger_root)
+    if store.latest_version() == began or (version is not None and store.is_complete(version)):
+        return store.write_changes(changed, version=version)
+    before = store.read(changed.sparkSession, began)
+    return store.write(before.join(changed.select("id"), "id", "left_anti").unionByName(changed), version)
 
 
 def download_to_staging(
     pages: DataFrame,
-    ledger: DataFrame,
+    ledger: DataFrame | int,
     settings: RunSettings,
     ws: Workspace,
     transport,
     tag: str | None = None,
 ) -> RunResult:
     """The register and download stages on their own; publishes nothing."""
-    store = LedgerStore(ws.ledger_root)
     run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
-    base = starting_ledger(ledger, run_dir)
+    base, began = starting_ledger(pages.sparkSession, ledger, ws, run_dir)
     added, rejects, links = register_stage(pages, base, settings, ws, run_dir)
     classified, downloaded = download_stage(added, ws, transport, run_dir)
-    _, after = store.write(base.unionByName(classified))
+    version, after = commit_changes(classified, began, ws)
     counts = RunCounts(links, downloaded, 0)
     record_counts(pages.sparkSession, counts, run_dir)
-    return RunResult(after, counts, rejects, added)
+    return RunResult(after, counts, rejects, added, version=version)
 
 
-def publish_staged(ledger: DataFrame, settings: RunSettings, ws: Workspace, tag: str | None = None) -> RunResult:
+def publish_staged(ledger: DataFrame | int, settings: RunSettings, ws: Workspace, tag: str | None = None) -> RunResult:
     """The publish stage on its own, over the given ledger and staging area."""
-    store = LedgerStore(ws.ledger_root)
     run_dir = f"{ws.work_root}/{tag or run_tag(settings)}"
-    _, after_ledger, uploaded = publish_stage(starting_ledger(ledger, run_dir), settings, ws, run_dir)
-    _, after = store.write(after_ledger)
+    spark = SparkSession.active() if isinstance(ledger, int) else ledger.sparkSession
+    base, began = starting_ledger(spark, ledger, ws, run_dir)
+    _, changed, uploaded = publish_stage(base, None, settings, ws, run_dir)
+    version, after = commit_changes(changed, began, ws)
     counts = RunCounts(0, 0, uploaded)
-    record_counts(ledger.sparkSession, counts, run_dir)
-    return RunResult(after, counts)
+    record_counts(spark, counts, run_dir)
+    return RunResult(after, counts, version=version)
 
 
 def ingest_run(
     pages: DataFrame,
-    ledger: DataFrame,
+    ledger: DataFrame | int,
     settings: RunSettings,
     ws: Workspace,
     transport,
@@ -325,25 +338,25 @@ def ingest_run(
     ``after_stage(name)`` is called after 'register', 'download' and
     'publish', e.g. for progress reporting.
 
-    Only the finished run writes a ledger snapshot (numbered ``version``, by
+    ``ledger`` is a table or, without copying it, the number of a version in the
+    workspace.  Only the finished run changes the ledger (as version ``version``, by
     default the next one), so no other run starts from a half-finished ledger.
     Calling again with the ``tag`` of a stopped run resumes it."""
     notify = after_stage or (lambda stage: None)
-    store = LedgerStore(ws.ledger_root)
     tag = tag or run_tag(settings)
     run_dir = f"{ws.work_root}/{tag}"
-    base = starting_ledger(ledger, run_dir)
+    base, began = starting_ledger(pages.sparkSession, ledger, ws, run_dir)
     added, rejects, n_links = register_stage(pages, base, settings, ws, run_dir, order, run_ts, links)
     notify("register")
     classified, downloaded = download_stage(added, ws, transport, run_dir)
     registered, _ = materialize(classified, f"{run_dir}/registered")
     notify("download")
-    _, published, uploaded = publish_stage(base.unionByName(registered), settings, ws, run_dir)
-    _, final = store.write(published, version)
+    _, changed, uploaded = publish_stage(base, registered, settings, ws, run_dir)
+    version, final = commit_changes(changed, began, ws, version)
     counts = RunCounts(n_links, downloaded, uploaded)
     record_counts(pages.sparkSession, counts, run_dir)
     notify("publish")
-    return RunResult(final, counts, rejects, added, tag)
+    return RunResult(final, counts, rejects, added, tag, version)
 
 
 def replay_runs(
@@ -357,15 +370,15 @@ def replay_runs(
     its predecessor left.  Returns the last ledger and every run's counts.
     The runs read the same pages, so their links are extracted once."""
     counts = []
-    current = ledger
+    current, after = ledger, ledger
     links, _ = materialize(valid_links(pages), f"{ws.work_root}/replay-links")
     for i, settings in enumerate(runs):
         result = ingest_run(
             pages, current, settings, ws, transport, tag=f"replay-{i:05d}-{run_tag(settings)}", links=links
         )
-        current = result.ledger
+        current, after = result.version, result.ledger
         counts.append(result.counts)
-    return current, counts
+    return after, counts
 
 
 def day_of(ts: Column) -> Column:
@@ -375,7 +388,7 @@ def day_of(ts: Column) -> Column:
 
 def backfill_daily(
     pages: DataFrame,
-    ledger: DataFrame,
+    ledger: DataFrame | int,
     settings: RunSettings,
     ws: Workspace,
     transport,
@@ -406,7 +419,7 @@ def backfill_daily(
     )
     first_day = F.lit(pages.agg(F.min(day).alias("d")).first()["d"]).cast("int")
     run_dir = f"{ws.work_root}/{tag}"
-    before = pages.sparkSession.read.schema(LEDGER_SCHEMA).parquet(f"{run_dir}/ledger_before")
+    before = LedgerStore(ws.ledger_root).read(pages.sparkSession, started_from(pages.sparkSession, run_dir))
     old = before.select("id", F.struct(*LEDGER_COLUMNS).alias("_before"))
     new = result.added.select("id", F.col("run_day").alias("_day"))
     kept = F.struct(*LEDGER_COLUMNS).eqNullSafe(F.col("_before"))
@@ -434,5 +447,5 @@ def ledger_as_of(spark: SparkSession, ws: Workspace, tag: str, when: dt.datetime
     then = history.where(F.col("day") < F.lit(when.date())).drop("day")
     if not then.isEmpty():
         return then
-    before = spark.read.schema(LEDGER_SCHEMA).parquet(f"{run_dir}/ledger_before")
+    before = LedgerStore(ws.ledger_root).read(spark, started_from(spark, run_dir))
     return before.withColumn("changed_by", F.lit(None).cast("timestamp_ntz"))

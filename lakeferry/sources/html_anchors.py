@@ -17,6 +17,7 @@ does for the cases listing pages need:
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -83,6 +84,7 @@ def scan_anchors(html: str) -> list[tuple[str, str | None]]:
     """
     anchors: list[tuple[str, str | None]] = []
     stack: list[str] = []
+    open_tags: Counter[str] = Counter()  # of the stack, so that end tags without a start cost no search
     at = -1  # stack position of the open anchor, -1 when none
     href: str | None = None
     text: list[str] = []
@@ -93,8 +95,13 @@ def scan_anchors(html: str) -> list[tuple[str, str | None]]:
         if 0 <= at and index <= at:
             anchors.append(("".join(text), href))
             at, href, text = -1, None, []
+        open_tags.subtract(stack[index:])
         del stack[index:]
 
+    def push(tag: str) -> None:
+        stack.append(tag)
+        open_tags[tag] += 1
+
     for m in _TOKEN.finditer(html):
         if at >= 0 and m.start() > pos:
             text.append(unescape(html[pos:m.start()]))
@@ -105,7 +112,7 @@ def scan_anchors(html: str) -> list[tuple[str, str | None]]:
             if tag in VOID_ELEMENTS:
                 continue
             implied = _IMPLIED_END.get(tag)
-            if implied is not None:
+            if implied is not None and any(open_tags[k] for k in implied[0]):
                 kinds, bounds = implied
                 for i in range(len(stack) - 1, -1, -1):
                     name = stack[i]
@@ -117,22 +124,20 @@ def scan_anchors(html: str) -> list[tuple[str, str | None]]:
             if tag == "a":
                 if at >= 0:
                     cut(at)
-                stack.append("a")
+                push("a")
                 at, href, text = len(stack) - 1, _first_href(m.group("attrs")), []
             else:
-                stack.append(tag)
+                push(tag)
         elif kind == "end":
             tag = m.group("end").lower()
-            if stack and stack[-1] == tag:
-                cut(len(stack) - 1)
-                continue
-            for i in range(len(stack) - 2, -1, -1):
-                if stack[i] == tag:
-                    cut(i)
-                    break
+            if open_tags[tag]:
+                i = len(stack) - 1
+                while stack[i] != tag:
+                    i -= 1
+                cut(i)
         elif kind == "body" or kind == "raw":
             tag = m.group("raw").lower()
-            stack.append(tag)
+            push(tag)
             if at >= 0 and m.group("body"):
                 text.append(unescape(m.group("body")) if tag in ("title", "textarea") else m.group("body"))
     if at >= 0:

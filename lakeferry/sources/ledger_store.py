@@ -21,6 +21,13 @@ def open_ledger(spark: SparkSession, root: str) -> DataFrame:
     return LedgerStore(root).read(spark)
 
 
+def current_version(spark: SparkSession, root: str) -> int:
+    """Number of the latest complete ledger version under ``root``; an empty ledger
+    is stored when there is none."""
+    store = LedgerStore(root)
+    return store.latest_version() or store.write(store.read(spark))[0]
+
+
 def seed_ledger(ledger: DataFrame, root: str) -> DataFrame:
     """Store an existing ledger table as the first snapshot under ``root`` when
     the store has none; returns the latest snapshot."""

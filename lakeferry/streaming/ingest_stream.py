@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.plans.ingest import RunCounts, ingest_run, publish_staged
 from lakeferry.settings import RunSettings, Workspace
-from lakeferry.sources.ledger_store import LedgerStore
+from lakeferry.sources.ledger_store import LedgerStore, current_version
 
 SEED_VERSION = 1
 
@@ -67,10 +67,9 @@ class StreamIngest:
         version = batch_version(batch_id)
         if store.is_complete(version):
             return
-        ledger = store.read(batch.sparkSession)
         result = ingest_run(
             batch,
-            ledger,
+            current_version(batch.sparkSession, self.ws.ledger_root),
             self.settings,
             self.ws,
             self.transport,
@@ -97,6 +96,5 @@ def start_ingest_stream(
 def finish_ingest_stream(spark: SparkSession, handler: StreamIngest) -> DataFrame:
     """After the stream is drained, one more publish pass over the latest
     ledger handles staged rows left over; returns the final ledger."""
-    store = LedgerStore(handler.ws.ledger_root)
-    ledger = store.read(spark)
-    return publish_staged(ledger, handler.settings, handler.ws, tag=f"publish-{store.latest_version()}").ledger
+    version = current_version(spark, handler.ws.ledger_root)
+    return publish_staged(version, handler.settings, handler.ws, tag=f"publish-{version}").ledger

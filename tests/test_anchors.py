@@ -73,3 +73,10 @@ def test_unclosed_markup_scans_in_linear_time(piece):
     begin = time.perf_counter()
     scan_anchors('<a href="/a">a</a>' + piece * (1_000_000 // len(piece)))
     assert time.perf_counter() - begin < 3
+
+
+def test_badly_nested_pages_take_linear_time():
+    page = "<div>" * 100_000 + "<a href=x>x</a>" + "</b>" * 100_000 + "<i></div></i>" * 1000
+    begin = time.perf_counter()
+    assert scan_anchors(page) == [("x", "x")]
+    assert time.perf_counter() - begin < 10  # a search for every end tag takes minutes

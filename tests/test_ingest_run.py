@@ -5,7 +5,7 @@ import pytest
 from lakeferry.plans import ingest
 from lakeferry.settings import RECORDED_STAGING_ROOT, recorded_run, runs_from_table
 from lakeferry.sources import tables
-from lakeferry.sources.ledger_store import open_ledger, seed_ledger
+from lakeferry.sources.ledger_store import LedgerStore, open_ledger, seed_ledger
 from lakeferry.sources.transport import ArchiveTransport
 
 from tests import sequential_model
@@ -172,3 +172,18 @@ def test_untagged_runs_register_new_pages(spark, scratch):
     whole, _, _ = _model(root, settings)
     assert {r.name for r in second.ledger.collect()} == {r["name"] for r in whole}
     assert second.ledger.count() == len(whole) > first.ledger.count()
+
+
+def test_runs_store_only_what_they_change(spark, scratch):
+    root = data_dir("sf0.001")
+    settings = recorded_run(tables.ingest_runs(spark, root), 1)
+    ws = workspace(scratch)
+    fill_staging_from_listing(spark, root, ws)
+    store = LedgerStore(ws.ledger_root)
+    seed_ledger(tables.file_ledger(spark, root), ws.ledger_root)
+    transport = ArchiveTransport(tables.http_responses(spark, root))
+    result = ingest.ingest_run(tables.listing_pages(spark, root), 1, settings, ws, transport)
+    before, after = (set(map(tuple, df.collect())) for df in (store.read(spark, 1), result.ledger))
+    assert result.version == 2 and store.latest_version() == 2
+    written = set(map(tuple, spark.read.parquet(f"{store.change_path(2)}/rows").drop("_version").collect()))
+    assert after - before <= written <= after and len(written) < len(after)

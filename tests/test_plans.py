@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from lakeferry.operators.ledger import rows_named
 from lakeferry.plans import archive_jobs, ledger_jobs, listing_jobs
 from lakeferry.sources import tables
 from lakeferry.sources.storage import Area
@@ -94,3 +95,16 @@ def test_archived_bodies_move_once_at_most(spark):
         assert _shuffles_of(_plan(pages.fetch_pages(tables.listing_pages(spark, root))), "html") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_small_run_reads_the_ledger_in_place(spark):
+    """With broadcasts off, looking up a few names shuffles no ledger rows."""
+    ledger = tables.file_ledger(spark, data_dir("sf0.001"))
+    names = ledger.limit(5).select("name")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rows_named(ledger, names)
+        assert found.count() >= 5
+        assert "Exchange" not in _plan(found) and "In(name" in _plan(found)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
