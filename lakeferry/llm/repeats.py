@@ -314,7 +314,10 @@ def repeated_windows(texts: DataFrame, windows: Windows) -> DataFrame:
         repeated.groupBy("anchor", "run").agg(F.min(place).alias("at"), F.first("count").alias("count"), F.first("mixed").alias("mixed")),
         "first-runs",
     )
-    whole = repeated.join(first.select("anchor", "run", "at"), ["anchor", "run"]).where(place > F.col("at")).select(
+    # All other occurrences repeat the first one.  They are told apart by place, of which no two are alike.
+    kept = first.select(F.col("at.key").alias("own_key"), F.col("at.twin").alias("own_twin"), F.col("at.first").alias("own_first"))
+    same = F.col("key").eqNullSafe(F.col("own_key")) & (F.col("twin") == F.col("own_twin")) & (F.col("first") == F.col("own_first"))
+    whole = repeated.join(kept, same, "left_anti").select(
         "key", "twin", F.col("first").alias("begin"), (F.col("first") + F.col("count")).alias("end")
     )
     mixed = first.where("mixed")
