@@ -83,13 +83,22 @@ def split_item(low: int, high: int, budget: int) -> list[list[Part]]:
     return [[*path, whole] for path in halves]
 
 
+# Items shorter than this do not identify a text: "Yes" or "4" stand in many.
+LEAST_CHARS = 10
+
+
 class ItemMatcher:
-    """Finds items within their error budget in texts."""
+    """Finds items within their error budget in texts.  A short item is found only
+    in a text that consists of it."""
 
     def __init__(self, items: Sequence[tuple[object, str]], rate: float):
         self.items = [(key, text) for key, text in ((k, normal(t)) for k, t in items) if text]
         pieces: dict[str, list[tuple[int, list[Part]]]] = {}
+        self.short: dict[str, list[int]] = {}
         for i, (_, text) in enumerate(self.items):
+            if len(text) < LEAST_CHARS:
+                self.short.setdefault(text, []).append(i)
+                continue
             for path in split_item(0, len(text), int(len(text) * rate)):
                 pieces.setdefault(text[path[0].low:path[0].high], []).append((i, path))
         self.pieces = ahocorasick.Automaton()
@@ -120,8 +129,8 @@ class ItemMatcher:
 
     def find(self, text: str) -> dict[int, tuple[int, int]]:
         """Best (distance, end) per item, in the normalised text."""
-        best: dict[int, tuple[int, int]] = {}
-        if not self.items or not text:
+        best = {item: (0, len(text)) for item in self.short.get(text, [])}
+        if not len(self.pieces) or not text:
             return best
         for last, (size, places) in self.pieces.iter(text):
             for item, path in places:
