@@ -43,8 +43,10 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Give every document its shard and its slot in the shard."""
-    return assign_shards(docs, shards=SHARDS).select("doc.*", "shard", "slot")
+    """Give every document its shard and its slot in the shard, in place of any
+    columns of these names."""
+    own = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return assign_shards(docs, shards=SHARDS).select(*own, "shard", "slot")
 
 
 STAGES = [
