@@ -14,23 +14,27 @@ blank and empty items match nothing; null and empty texts hold nothing.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.deploy import ship_package
+from lakeferry.settings import shared_folder
 from lakeferry.sources.arrow_types import arrow_type
+from lakeferry.sources.storage import Connect, connector
 
 # Edits allowed per character of an item.
 ERROR_RATE = 0.1
 
-# Items sent to the tasks at once; more items are scanned block by block.
+# Characters of items that a task holds at once; more items are scanned block by block.
 BLOCK_CHARS = 16_000_000
 
 
@@ -143,8 +147,13 @@ class ItemMatcher:
 
 
 @lru_cache(maxsize=2)
-def _matcher(items: tuple[tuple[object, str], ...], rate: float) -> ItemMatcher:
-    return ItemMatcher(items, rate)
+def _matcher(path: str | None, connect: Connect, rate: float) -> ItemMatcher:
+    """Matcher of one stored block of items, read by the task itself."""
+    if path is None:
+        return ItemMatcher([], rate)
+    fs, base = connect(path)
+    rows = pq.read_table(base, columns=["key", "text"], filesystem=fs, partitioning=None).to_pylist()
+    return ItemMatcher([(r["key"], r["text"]) for r in rows], rate)
 
 
 def original_offset(text: str, at: int) -> int:
@@ -157,15 +166,18 @@ def original_offset(text: str, at: int) -> int:
     return len(text)
 
 
-def _item_blocks(items: DataFrame, key: str, text: str) -> list[tuple[tuple[object, str], ...]]:
-    blocks, block, chars = [], [], 0
-    for row in items.select(F.col(key).alias("k"), F.col(text).alias("t")).toLocalIterator():
-        block.append((row["k"], row["t"]))
-        chars += len(row["t"] or "")
-        if chars >= BLOCK_CHARS:
-            blocks.append(tuple(block))
-            block, chars = [], 0
-    return [*blocks, tuple(block)]
+def _item_blocks(items: DataFrame, key: str, text: str) -> list[str | None]:
+    """Store the items in blocks of about ``BLOCK_CHARS`` and return their paths, or
+    None alone when there are no items.  The driver sees only the paths."""
+    spark = items.sparkSession
+    chars = items.agg(F.sum(F.char_length(text))).first()[0] or 0
+    count = -(-chars // BLOCK_CHARS) or 1
+    block = F.pmod(F.xxhash64(key, text), F.lit(count)).alias("block")
+    path = f"{shared_folder(spark)}/lakeferry-llm/items-{uuid.uuid4().hex[:12]}"
+    named = items.select(F.col(key).alias("key"), F.col(text).alias("text"), block).where("text is not null")
+    named.repartition("block").write.partitionBy("block").parquet(path)
+    stored = spark.read.schema("block long").parquet(path)
+    return [f"{path}/block={r['block']}" for r in stored.select("block").distinct().collect()] or [None]
 
 
 def find_items(
@@ -181,9 +193,11 @@ def find_items(
     key_type = arrow_type(item_type.dataType)
     schema = T.StructType([packed.schema["doc"], item_type]).add("distance", "integer").add("end", "integer")
 
-    def scan(block: tuple[tuple[object, str], ...]) -> DataFrame:
+    connect = connector(docs.sparkSession)
+
+    def scan(block: str | None) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = _matcher(block, rate)
+            matcher = _matcher(block, connect, rate)
             for b in batches:
                 rows, found = [], []
                 for row, t in enumerate(b.column("text").to_pylist()):
@@ -210,9 +224,10 @@ def without_items(
 ) -> DataFrame:
     """The documents that hold none of the items."""
     ship_package(docs.sparkSession)
+    connect = connector(docs.sparkSession)
     for block in _item_blocks(items, item_key, item_text):
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            matcher = _matcher(block, rate)
+            matcher = _matcher(block, connect, rate)
             for b in batches:
                 clean = [not matcher.find(normal(t)) for t in b.column("text").to_pylist()]
                 yield pa.record_batch([b.column("doc")], names=["doc"]).filter(pa.array(clean, pa.bool_()))

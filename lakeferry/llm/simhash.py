@@ -168,7 +168,7 @@ def plan_probes(prints: DataFrame, distance: int) -> list[tuple[Part, int]]:
         costs = []
         for i, part in enumerate(layout):
             probes = [len(part.changes(t)) for t in range(distance + 1)]
-            costs.append([0.0] + [n * (rows + pairs.get(at + i, 0.0)) for n in probes])
+            costs.append([0.0] + [n * (1 + rows + pairs.get(at + i, 0.0)) for n in probes])
         cost, thresholds = best_thresholds(costs, distance)
         plans.append((cost, [(p, t) for p, t in zip(layout, thresholds, strict=True) if t >= 0]))
         at += len(layout)
