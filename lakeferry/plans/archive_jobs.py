@@ -9,6 +9,7 @@ from lakeferry.operators.links import valid_links
 from lakeferry.functions.paths import is_safe_name
 from lakeferry.operators import ledger as ledger_ops
 from lakeferry.operators import responses as resp
+from lakeferry.operators import versions
 from lakeferry.plans.ingest import (
     classify_download as classify_download_op,
     download_to_staging as download_to_staging_op,
@@ -17,8 +18,10 @@ from lakeferry.plans.ingest import (
 )
 from lakeferry.settings import RECORDED_STAGING_ROOT, Workspace, new_workspace, recorded_run
 from lakeferry.sources import tables
+from lakeferry.sources.storage import Area
 from lakeferry.sources.storage import read_staged as read_staged_op
 from lakeferry.sources.storage import write_payloads
+from lakeferry.sources.stored import store
 from lakeferry.sources.transport import ArchiveTransport
 from lakeferry.sources.transport import fetch_files as fetch_files_op
 
@@ -142,3 +145,13 @@ def mirror_failover(spark: SparkSession, root: str) -> DataFrame:
     linked = valid_links(tables.listing_pages(spark, root)).select("url", "name")
     names = linked.unionByName(tables.file_ledger(spark, root).select("url", "name"))
     return resp.mirror_failover(tables.http_responses(spark, root), names)
+
+
+def archive_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each published file; their contents are kept in the lake."""
+    responses = tables.http_responses(spark, root)
+    lake = new_workspace(spark, RECORDED_STAGING_ROOT, "versions").lake_root
+    failed = versions.keep_contents(responses, Area(f"{lake}/versions")).where("not written")
+    if not failed.isEmpty():
+        raise OSError(f"archive not kept: {failed.first()['write_error']}")
+    return store(versions.archive_versions(responses), "archive-versions")

@@ -359,26 +359,43 @@ def ingest_run(
     return RunResult(final, counts, rejects, added, tag, version)
 
 
-def replay_runs(
-    pages: DataFrame,
-    ledger: DataFrame,
-    runs: list[RunSettings],
-    ws: Workspace,
-    transport,
-) -> tuple[DataFrame, list[RunCounts]]:
+def replay_results(
+    pages: DataFrame, ledger: DataFrame, runs: list[RunSettings], ws: Workspace, transport
+) -> list[RunResult]:
     """Apply the runs in order, each starting from the ledger and staging area
-    its predecessor left.  Returns the last ledger and every run's counts.
-    The runs read the same pages, so their links are extracted once."""
-    counts = []
-    current, after = ledger, ledger
+    its predecessor left.  The runs read the same pages, so their links are
+    extracted once."""
+    results, current = [], ledger
     links, _ = materialize(valid_links(pages), f"{ws.work_root}/replay-links")
     for i, settings in enumerate(runs):
-        result = ingest_run(
+        results.append(ingest_run(
             pages, current, settings, ws, transport, tag=f"replay-{i:05d}-{run_tag(settings)}", links=links
-        )
-        current, after = result.version, result.ledger
-        counts.append(result.counts)
-    return after, counts
+        ))
+        current = results[-1].version
+    return results
+
+
+def replay_runs(
+    pages: DataFrame, ledger: DataFrame, runs: list[RunSettings], ws: Workspace, transport
+) -> tuple[DataFrame, list[RunCounts]]:
+    """The last ledger and every run's counts of :func:`replay_results`."""
+    results = replay_results(pages, ledger, runs, ws, transport)
+    return results[-1].ledger if results else ledger, [r.counts for r in results]
+
+
+def ledger_changes(spark: SparkSession, ws: Workspace, results: dict[int, RunResult]) -> DataFrame:
+    """What each of these successive runs, by number, changed in the ledger: one row per
+    ledger row it added or left different.  Stored by run, so that later jobs read only
+    the runs they have not seen."""
+    if not results:
+        raise ValueError("no runs given")
+    began = started_from(spark, f"{ws.work_root}/{next(iter(results.values())).tag}")
+    runs = spark.createDataFrame([(r.version, run) for run, r in results.items()], "version long, run_id long")
+    changes = LedgerStore(ws.ledger_root).history(spark, began).join(F.broadcast(runs), "version")
+    path = f"{ws.work_root}/{new_tag('changes')}"
+    columns = ["run_id", "change", *LEDGER_COLUMNS]
+    changes.select(columns).write.partitionBy("run_id").parquet(path)
+    return spark.read.schema(changes.select(columns).schema).parquet(path).select(columns)
 
 
 def day_of(ts: Column) -> Column:

@@ -20,7 +20,7 @@ import re
 from collections.abc import Sequence
 
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +111,25 @@ class ChangeStore:
         every = self._changed(spark, changes, "keys", self.key_schema)
         return every.groupBy(*self.key).agg(F.max_by(F.struct(*notes), "_version").alias("_last")).select(*self.key, "_last.*")
 
+    def history(self, spark: SparkSession, since: int) -> DataFrame:
+        """Rows added or changed after version ``since``, as each later version left them:
+        ``version``, ``change`` ('added' or 'changed') and the table's columns.  Rows written
+        with the values they had are left out.  ``key`` must be unique in every version."""
+        later = [v for v in self._numbers() if v > since and self.is_complete(v)]
+        whole = [v for v in later if not self._written(f"{self.change_path(v)}/keys")]
+        if whole:
+            raise ValueError(f"version {whole[0]} was stored whole, not as a change")
+        columns = self.schema.names
+        if not later:
+            return spark.createDataFrame([], T.StructType([T.StructField("version", T.LongType()), T.StructField("change", T.StringType()), *self.schema.fields]))
+        new = self._changed(spark, later, "rows", self.schema)
+        old = self.read(spark, since).join(new.select(*self.key).distinct(), self.key, "left_semi").withColumn("_version", F.lit(since).cast("long"))
+        before = F.lag(F.struct(*columns)).over(Window.partitionBy(*self.key).orderBy("_version"))
+        every = new.select("_version", *columns).unionByName(old.select("_version", *columns)).withColumn("_before", before)
+        moved = every.where((F.col("_version") > since) & ~F.struct(*columns).eqNullSafe(F.col("_before")))
+        change = F.when(F.col("_before").isNull(), F.lit("added")).otherwise(F.lit("changed"))
+        return moved.select(F.col("_version").alias("version"), change.alias("change"), *columns)
+
     def _next(self, version: int | None) -> int:
         return version if version is not None else (self._numbers() or [0])[-1] + 1
 

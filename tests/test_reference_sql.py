@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from lakeferry.operators import captures, ledger_reports, responses
+from lakeferry.operators import captures, ledger_reports, responses, versions
 from lakeferry.plans import archive_jobs, ledger_jobs, listing_jobs
 
 from tests.conftest import data_dir
@@ -22,6 +22,7 @@ CASES = [
     (archive_jobs.duplicate_payloads, responses.DUPLICATE_PAYLOADS_SQL),
     (archive_jobs.payload_checks, responses.PAYLOAD_CHECKS_SQL),
     (archive_jobs.most_requested_urls, responses.MOST_REQUESTED_URLS_SQL),
+    (archive_jobs.archive_versions, versions.ARCHIVE_VERSIONS_SQL),
     (archive_jobs.fetch_files, archive_jobs.FETCH_FILES_SQL),
     (ledger_jobs.ledger_status_summary, ledger_reports.LEDGER_STATUS_SUMMARY_SQL),
     (ledger_jobs.duplicate_ledger_names, ledger_reports.DUPLICATE_LEDGER_NAMES_SQL),
