@@ -246,5 +246,6 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     placed = docs.select(place.alias("place"), F.col(text).alias("text"))
     prints = store(fingerprints(placed, keep=["place"], shingle=shingle).select("doc.place", "fingerprint"), "document-prints")
     first = store(near_duplicates(prints, "place", distance).where("place = component_id").select("place"), "first-of-group")
-    rows = docs.select(place.alias("place"), F.struct("*").alias("doc"))
+    # Both sides need one type, down to which fields may be null: a cast in the join would have texts shuffled again.
+    rows = docs.select(place.cast(first.schema["place"].dataType).alias("place"), F.struct("*").alias("doc"))
     return rows.join(first, "place", "left_semi").dropDuplicates(["place"]).select("doc.*")
