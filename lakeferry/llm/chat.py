@@ -2,10 +2,9 @@
 
 A conversation becomes one text in which markers enclose every turn.  Each
 assistant turn is an example of its own: all turns before it are the context,
-and only the reply is trainable.  Every example is a prefix of the same
-conversation text, so an example is stored as offsets into it.  Writing each
-prefix out grows with the square of a conversation's length; ``reply_examples``
-does so for trainers that read one row per example.
+and only the reply is trainable.  Examples are written out whole, so together
+they grow with the square of a conversation's length; they are made one after
+another, and a task holds the text of one conversation and a few examples.
 
 Marker strings inside texts are escaped: ``<|`` gets a backslash in between,
 and one that already has backslashes there gets one more, so undoing it is
@@ -31,7 +30,10 @@ from lakeferry.deploy import ship_package
 START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINABLE = "assistant"
 
-_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*)" + re.escape(END), re.DOTALL)
+# Examples leave a task after so many characters.
+PIECE_CHARS = 1 << 22
+
+_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END), re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -54,83 +56,77 @@ def unescape_role(role: str) -> str:
 def format_chats(
     turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
-    """One row per turn in conversation order: ``conversation``, ``piece`` (the
-    formatted turn), ``begin`` (its offset in the conversation's text), and for
-    an assistant turn ``loss_begin`` and ``loss_end``: the example is the text
-    up to ``loss_end``, trainable from ``loss_begin``.
+    """One row per assistant turn, in conversation order: ``conversation``,
+    ``context`` (all turns before, and the head of this one) and ``reply``, the only
+    trainable text; ``END`` closes it.  Turns after the last reply belong to no
+    example: one more row then has the whole conversation as its context, and no
+    reply.  A conversation's last row thus holds all of its turns.
 
-    A conversation's turns are sorted into one task and pass through it one by
-    one, so its length does not matter for memory."""
+    A conversation's turns are sorted into one task and pass through it one by one."""
     ship_package(turns.sparkSession)
     rows = turns.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
         F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"),
     )
     ordered = rows.repartition("conversation").sortWithinPartitions("conversation", "turn", "role", "text")
-    schema = T.StructType([rows.schema["conversation"]]).add("piece", "string").add("begin", "long")
-    schema = schema.add("loss_begin", "long").add("loss_end", "long")
+    schema = T.StructType([rows.schema["conversation"]]).add("context", "string").add("reply", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, at = object(), 0
+        now, before, unanswered = object(), "", False
+        done, size, kind = [], 0, pa.null()
+
+        def examples() -> pa.RecordBatch:
+            columns = zip(*done, strict=True) if done else [(), (), ()]
+            kinds = (kind, pa.string(), pa.string())
+            return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=schema.names)
+
         for b in batches:
-            out = []
+            kind = b.schema.field("conversation").type
             ids = b.column("conversation").to_pylist()
             for conv, who, said in zip(ids, b.column("role").to_pylist(), b.column("text").to_pylist(), strict=True):
                 if conv != now:
-                    now, at = conv, 0
-                head, body = f"{START}{escape_role(who)}\n", escape(said)
-                reply = who == TRAINABLE
-                loss = at + len(head)
-                out.append((head + body + END, at, loss if reply else None, loss + len(body) if reply else None))
-                at += len(head) + len(body) + len(END)
-            columns = list(zip(*out, strict=True)) if out else [(), (), (), ()]
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch(
-                [b.column("conversation"), *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
-                names=["conversation", "piece", "begin", "loss_begin", "loss_end"],
-            )
+                    if unanswered:
+                        done.append((now, before, None))
+                        size += len(before)
+                    now, before = conv, ""
+                before += f"{START}{escape_role(who)}\n"
+                body = escape(said)
+                unanswered = who != TRAINABLE
+                if not unanswered:
+                    done.append((now, before, body))
+                    size += len(before) + len(body)
+                before += body + END
+                if size >= PIECE_CHARS:
+                    yield examples()
+                    done, size = [], 0
+        if unanswered:
+            done.append((now, before, None))
+        if done:
+            yield examples()
 
     return ordered.mapInArrow(run, schema)
 
 
-def reply_examples(formatted: DataFrame) -> DataFrame:
-    """One row per assistant turn of ``format_chats``'s rows, in their order:
-    ``conversation``, ``context`` (all turns before, and the head of this one) and
-    ``reply``, the only trainable text."""
-    schema = T.StructType([formatted.schema["conversation"]]).add("context", "string").add("reply", "string")
+def read_turns(text: str) -> Iterator[tuple[str, str]]:
+    """Role and text of every turn of a formatted conversation."""
+    at = 0
+    while at < len(text):
+        found = _TURN.match(text, at)
+        if not found:
+            raise ValueError(f"not a formatted turn: {text[at:at + 80]!r}")
+        yield unescape_role(found[1]), unescape(found[2])
+        at = found.end()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = object(), ""
-        for b in batches:
-            for i, row in enumerate(b.to_pylist()):
-                if row["conversation"] != now:
-                    now, before = row["conversation"], ""
-                if row["loss_begin"] is not None:
-                    head, end = row["loss_begin"] - row["begin"], row["loss_end"] - row["begin"]
-                    own = [pa.array([x], pa.string()) for x in (before + row["piece"][:head], row["piece"][head:end])]
-                    yield pa.record_batch([b.column("conversation")[i:i + 1], *own], names=schema.names)
-                before += row["piece"]
-
-    return formatted.mapInArrow(run, schema)
-
-
-def read_turn(piece: str) -> tuple[str, str]:
-    """Role and text of one formatted turn."""
-    found = _TURN.fullmatch(piece)
-    if not found:
-        raise ValueError(f"not a formatted turn: {piece[:80]!r}")
-    return unescape_role(found[1]), unescape(found[2])
-
-
-def chat_digests(formatted: DataFrame) -> DataFrame:
-    """Digests per conversation, read back from ``format_chats``'s rows in
-    their order: turns with roles, and the text under the loss offsets."""
-    schema = T.StructType([formatted.schema["conversation"]]).add("n_turns", "long").add("turns_sha256", "string")
+
+def chat_digests(examples: DataFrame) -> DataFrame:
+    """Digests per conversation, read back from ``format_chats``'s rows in their
+    order: all turns with their roles, and the replies."""
+    schema = T.StructType([examples.schema["conversation"]]).add("n_turns", "long").add("turns_sha256", "string")
     schema = schema.add("loss_chars", "long").add("loss_sha256", "string").add("formatted_chars", "long")
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, state, kind = object(), None, None
+        now, last, chars, loss, kind = object(), None, 0, sha256(), None
 
         def rows(done: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*done, strict=True)) if done else [()] * len(names)
@@ -138,27 +134,29 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
         def closed() -> tuple:
-            n, turns, chars, loss, length = state
-            return now, n, turns.hexdigest(), chars, loss.hexdigest(), length
+            n, turns = 0, sha256()
+            for who, said in read_turns(last):
+                n += 1
+                turns.update(f"{who}\n{said}\n".encode("utf-8", "surrogatepass"))
+            return now, n, turns.hexdigest(), chars, loss.hexdigest(), len(last)
 
         for b in batches:
             kind = b.schema.field("conversation").type
             done = []
-            for row in b.to_pylist():
-                if state is None or row["conversation"] != now:
-                    if state is not None:
+            ids, contexts, replies = b.column("conversation").to_pylist(), b.column("context"), b.column("reply").to_pylist()
+            for i, (conv, reply) in enumerate(zip(ids, replies, strict=True)):
+                if conv != now:
+                    if last is not None:
                         done.append(closed())
-                    now, state = row["conversation"], [0, sha256(), 0, sha256(), 0]
-                who, said = read_turn(row["piece"])
-                state[0] += 1
-                state[1].update(f"{who}\n{said}\n".encode("utf-8", "surrogatepass"))
-                if row["loss_begin"] is not None:
-                    under = unescape(row["piece"][row["loss_begin"] - row["begin"]:row["loss_end"] - row["begin"]])
-                    state[2] += len(under)
-                    state[3].update(under.encode("utf-8", "surrogatepass"))
-                state[4] += len(row["piece"])
+                    now, last, chars, loss = conv, None, 0, sha256()
+                if reply is not None:
+                    under = unescape(reply)
+                    chars += len(under)
+                    loss.update(under.encode("utf-8", "surrogatepass"))
+                if i + 1 == len(ids) or ids[i + 1] != conv:
+                    last = contexts[i].as_py() + ("" if reply is None else reply + END)
             yield rows(done)
-        if state is not None:
+        if last is not None:
             yield rows([closed()])
 
-    return formatted.mapInArrow(run, schema)
+    return examples.mapInArrow(run, schema)
