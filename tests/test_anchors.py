@@ -2,10 +2,12 @@
 
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.operators.links import valid_links
+from lakeferry.sources import html_anchors
 from lakeferry.sources.html_anchors import extract_anchors, scan_anchors
 
 from tests import sequential_model
@@ -80,3 +82,14 @@ def test_badly_nested_pages_take_linear_time():
     begin = time.perf_counter()
     assert scan_anchors(page) == [("x", "x")]
     assert time.perf_counter() - begin < 10  # a search for every end tag takes minutes
+
+
+def test_anchors_leave_a_batch_in_pieces():
+    page = '<p>x</p><a href="/f">f</a>' * 4000  # about 100,000 characters
+    pages = pa.record_batch({"page_id": list(range(100)), "html": [page] * 50 + [None] + [page] * 49})
+    schema = pa.schema([("page_id", pa.int64()), ("id", pa.int32()), ("text", pa.string()), ("href", pa.string())])
+    pieces = list(html_anchors._anchor_rows([pages], ["page_id"], schema, False))
+    assert max(p.num_rows for p in pieces) <= 4000 * (html_anchors.PIECE_CHARS // len(page) + 1)
+    got = pa.Table.from_batches(pieces)
+    assert got["page_id"].to_pylist() == [i for i in range(100) if i != 50 for _ in range(4000)]
+    assert got["id"].to_pylist() == list(range(1, 4001)) * 99
