@@ -93,3 +93,16 @@ def test_anchors_leave_a_batch_in_pieces():
     got = pa.Table.from_batches(pieces)
     assert got["page_id"].to_pylist() == [i for i in range(100) if i != 50 for _ in range(4000)]
     assert got["id"].to_pylist() == list(range(1, 4001)) * 99
+
+
+def test_pages_of_one_row_group_are_scanned_by_many_tasks(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1024")  # many splits, of which one has all rows
+    try:
+        pages = spark.read.parquet(f"{data_dir('sf0.01')}/listing_pages.parquet").select("page_id", "html")
+        assert pages.rdd.getNumPartitions() > 8
+        tasks = extract_anchors(pages).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set(setting, before)
+    assert tasks > 1 or spark.sparkContext.defaultParallelism == 1
