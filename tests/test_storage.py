@@ -3,8 +3,10 @@
 import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from lakeferry.plans.ingest import materialize
 from lakeferry.sources.storage import (
     Area,
     copy_to_lake,
@@ -118,3 +120,18 @@ def test_object_store_clients_use_the_session_endpoint(spark):
     assert client.type_name == "s3" and path == "lake/raw/a file?.zip"
     assert filesystem("s3://lake/raw/b.zip", options)[0] is client
     assert store_options(spark) == ()
+
+
+def test_stage_tables_reach_python_in_small_batches(spark, scratch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    pages = spark.range(40, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).alias("html"))  # 40 MB in one task
+    written, _ = materialize(pages.mapInArrow(sizes, "bytes long"), f"{scratch}/sizes")
+    found = [r["bytes"] for r in written.collect()]
+    assert sum(found) >= 40 << 20 and max(found) <= 6 << 20
+    assert spark.conf.get(setting) == before
