@@ -20,7 +20,7 @@ Without training texts, every text has probability one.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -40,8 +40,8 @@ BLOCK_BYTES = 8 << 20
 # One training text in so many is held out to learn the weights.
 HELD_OUT = 8
 
-# Bytes hashed at once, so that very long texts take bounded memory.
-PIECE = 1 << 20
+# Bytes hashed, or tokens looked up and weighed, at once: working arrays of a piece are many times its size.
+PIECE = 1 << 18
 
 # Steps per power of two to which held-out probabilities are rounded while weights are learned.
 STEPS = 4
@@ -156,11 +156,22 @@ def _add_up(lists: DataFrame) -> DataFrame:
     return lists.groupBy("bucket").applyInArrow(run, ANSWERS)
 
 
+def _pieces(n: int) -> Iterator[slice]:
+    return (slice(begin, begin + PIECE) for begin in range(0, n, PIECE))
+
+
 def _look_up(texts: list[bytes], answers: pa.Table, column: str) -> tuple[np.ndarray, ...]:
     """For every token of a block: its count, that of the token before, that of the pair; and tokens per text."""
     own, lengths = tokens(texts)
-    _, at = np.unique(_grams(own), return_inverse=True)
-    counts = np.concatenate([_unpack(c) for c in answers.sort_by("bucket")[column].to_pylist()])[at].astype(np.int64)
+    grams = _grams(own)
+    found = np.concatenate([_unpack(c) for c in answers.select(["bucket", column]).sort_by("bucket")[column].to_pylist()])
+    counts, done = np.empty(len(grams), np.int64), 0
+    eighth = (grams >> np.uint64(61)).astype(np.uint8)
+    for e in range(8):  # sorting an eighth of the hashes at a time takes an eighth of the memory
+        at = np.flatnonzero(eighth == e)
+        listed, place = np.unique(grams[at], return_inverse=True)
+        counts[at] = found[done:done + len(listed)][place]
+        done += len(listed)
     single, pair = counts[:len(own)], counts[len(own):]
     return single, np.concatenate([single[-1:], single[:-1]]), pair, lengths
 
@@ -207,8 +218,41 @@ class Model:
         return w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * single / self.tokens + w[:, 2] / (self.types + 1)
 
 
-def _together(texts: DataFrame, answers: DataFrame):
-    return texts.groupBy("part", "block").cogroup(answers.groupBy("part", "block"))
+    def logs(self, single: np.ndarray, context: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Log10 probability of every token."""
+        out = np.empty(len(single))
+        for piece in _pieces(len(out)):
+            out[piece] = np.log10(self.probabilities(single[piece], context[piece], pair[piece]))
+        return out
+
+
+def _together(texts: DataFrame, answers: DataFrame, column: str):
+    """Each block's texts with this ``column`` of its answers."""
+    return texts.groupBy("part", "block").cogroup(answers.select("part", "block", "bucket", column).groupBy("part", "block"))
+
+
+def _cells(single: np.ndarray, context: np.ndarray, pair: np.ndarray, total: int) -> tuple[np.ndarray, ...]:
+    """Different combinations among the tokens, and how many tokens have each: bucket
+    of the context, rounded logs of the pair's and the single token's share (of
+    ``total`` tokens), and whether there is such a pair and token."""
+    codes = np.empty(len(single), np.int64)
+    for piece in _pieces(len(codes)):
+        c, m, p = single[piece], context[piece], pair[piece]
+        codes[piece] = _bucket(m)
+        for count, whole in ((p, m), (c, total)):  # shares of 64-bit counts: logs from -65 to 64
+            log = np.round(STEPS * np.log2(np.maximum(count, 0.5) / np.maximum(whole, 1))).astype(np.int64)
+            codes[piece] = codes[piece] * (256 * STEPS) + log + 128 * STEPS
+        codes[piece] = codes[piece] * 4 + 2 * (p > 0) + (c > 0)
+    codes, count = np.unique(codes, return_counts=True)
+    logs = codes >> 2
+    return (
+        logs // (256 * STEPS) ** 2,
+        logs // (256 * STEPS) % (256 * STEPS) - 128 * STEPS,
+        logs % (256 * STEPS) - 128 * STEPS,
+        codes >> 1 & 1,
+        codes & 1,
+        count,
+    )
 
 
 def _fit(texts: DataFrame, answers: DataFrame) -> Model:
@@ -217,13 +261,11 @@ def _fit(texts: DataFrame, answers: DataFrame) -> Model:
 
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
         single, context, pair, _ = _look_up(own["text"].to_pylist(), found, "kept")
-        logs = [np.round(STEPS * np.log2(np.maximum(c, 0.5) / np.maximum(m, 1))) for c, m in ((pair, context), (single, n[2]))]
-        cells, count = np.unique(np.stack([_bucket(context), *logs, pair > 0, single > 0]).astype(np.int64), axis=1, return_counts=True)
-        return pa.table([*cells, count], names=["context", "pair", "single", "has_pair", "has_single", "count"])
+        return pa.table([*_cells(single, context, pair, n[2])], names=["context", "pair", "single", "has_pair", "has_single", "count"])
 
     schema = "context long, pair long, single long, has_pair long, has_single long, count long"
     deleted = F.col("part") == DELETED
-    cells = _together(texts.where(deleted).select("part", "block", "text"), answers.where(deleted)).applyInArrow(run, schema)
+    cells = _together(texts.where(deleted).select("part", "block", "text"), answers.where(deleted), "kept").applyInArrow(run, schema)
     # Rounded probabilities, so the number of rows does not grow with the texts.
     rows = cells.groupBy(*cells.columns[:-1]).agg(F.sum("count").alias("count")).collect()
     x = np.array(rows, float).reshape(-1, 6)
@@ -263,8 +305,8 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: Sequen
         single, context, pair, lengths = _look_up(own["text"].to_pylist(), found, "learned")
         row = np.repeat(np.arange(len(lengths)), lengths)
         base = np.log10((single + 1) / (model.tokens + model.types + 1))
-        sums = [np.bincount(row, x, len(lengths)) for x in (single > 0, base, np.log10(model.probabilities(single, context, pair)))]
+        sums = [np.bincount(row, x, len(lengths)) for x in (single > 0, base, model.logs(single, context, pair))]
         return pa.table([own["doc"], lengths, sums[0].astype(np.int64), *sums[1:]], names=schema.names)
 
-    scored = _together(texts.select("part", "block", "doc", "text"), answers).applyInArrow(run, schema)
+    scored = _together(texts.select("part", "block", "doc", "text"), answers, "learned").applyInArrow(run, schema)
     return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))

@@ -2,10 +2,12 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,28 @@ def test_weights_follow_the_held_out_tokens():
     assert w[3, 0] > 0.6 and w[5, 1] > 0.9 and (w[4] == w[3]).all() and (w[9] == w[5]).all()
 
 
+def test_a_block_is_looked_up_in_little_memory():
+    """A block has over a million tokens, and each core has one at a time."""
+    rng = np.random.default_rng(1)
+    texts = [b" ".join(b"w%d" % w for w in rng.zipf(1.2, 1000) % 100_000) for _ in range(1000)]
+    own, _ = language_model.tokens(texts)
+    grams, counts = np.unique(language_model._grams(own), return_counts=True)
+    answers = pa.table({"bucket": [0], "kept": pa.array([language_model._pack(counts)], pa.binary())})
+    tracemalloc.start()
+    try:
+        single, context, pair, _ = language_model._look_up(texts, answers, "kept")
+        looked_up = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        held = tracemalloc.get_traced_memory()[0]
+        cells = language_model._cells(single, context, pair, len(own))
+        counted = tracemalloc.get_traced_memory()[1] - held
+    finally:
+        tracemalloc.stop()
+    assert looked_up < 75 * len(own) and counted < 40 * len(own)
+    assert single.sum() == (counts[grams & np.uint64(1) == 0] ** 2).sum() and (context[1:] == single[:-1]).all()
+    assert cells[-1].sum() == len(own)
+
+
 def test_no_texts_and_no_training_texts(spark):
     docs = table(spark, odd_rows())
     assert language_model.score_texts(docs.where("false"), F.lit(True)).count() == 0
