@@ -2,13 +2,18 @@
 
 import hashlib
 import os
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeferry.plans.ingest import materialize
+from lakeferry.sources.arrow_types import arrow_schema
 from lakeferry.sources.storage import (
+    WRITE_RESULT_FIELDS,
     Area,
+    _write_batches,
     copy_to_lake,
     ensure_bucket,
     filesystem,
@@ -135,3 +140,19 @@ def test_stage_tables_reach_python_in_small_batches(spark, scratch):
     found = [r["bytes"] for r in written.collect()]
     assert sum(found) >= 40 << 20 and max(found) <= 6 << 20
     assert spark.conf.get(setting) == before
+
+
+def test_payloads_are_written_without_copies(scratch):
+    bodies = [bytes([i]) * (4 << 20) for i in range(8)] + [b"", None]
+    paths = [f"{scratch}/{i}.zip" for i in range(len(bodies))]
+    batch = pa.RecordBatch.from_pydict({"staging_path": paths, "body": pa.array(bodies, pa.binary())})
+    tracemalloc.start()
+    try:
+        (out,) = _write_batches([batch], filesystem, Area(scratch), [], arrow_schema(T.StructType(WRITE_RESULT_FIELDS)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 << 20
+    assert out.column("length").to_pylist() == [len(b or b"") for b in bodies]
+    assert out.column("sha256").to_pylist() == [hashlib.sha256(b or b"").hexdigest() for b in bodies]
+    assert [open(p, "rb").read() for p in paths] == [b or b"" for b in bodies]
