@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.links import first_per_name, valid_links
 from lakeferry.sources.storage import filesystem
-from lakeferry.sources.stored import store
+from lakeferry.sources.stored import small_table, store
 
 SIGHTING_COLUMNS = ["name", "page_id", "id", "url"]
 
@@ -45,5 +45,5 @@ class LinkDiscovery:
 
     def result(self, spark: SparkSession) -> DataFrame:
         if not _has_data(self.table_path):
-            return spark.createDataFrame([], "name string, page_id bigint, id int, url string")
+            return small_table(spark, [], "name string, page_id bigint, id int, url string")
         return spark.read.parquet(self.table_path).select(*SIGHTING_COLUMNS)

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.plans.ingest import materialize
+from lakeferry.plans.ingest import RunCounts, materialize
+from lakeferry.schemas import LEDGER_SCHEMA, RUN_COUNTS_SCHEMA
 from lakeferry.sources.arrow_types import arrow_schema
+from lakeferry.sources.ledger_store import LedgerStore
 from lakeferry.sources.storage import (
     WRITE_RESULT_FIELDS,
     Area,
@@ -22,6 +24,7 @@ from lakeferry.sources.storage import (
     store_options,
     write_payloads,
 )
+from lakeferry.sources.stored import small_table
 
 
 def test_round_trip_with_empty_and_hidden_names(spark, scratch):
@@ -142,6 +145,19 @@ def test_stage_tables_reach_python_in_small_batches(spark, scratch):
     assert spark.conf.get(setting) == before
 
 
+def test_small_tables_need_no_python_workers(spark, scratch):
+    store = LedgerStore(f"{scratch}/ledger")
+    counts = RunCounts(3, 2, 1).to_df(spark)
+    assert [tuple(r) for r in counts.collect()] == [(3, 2, 1)] and counts.schema == RUN_COUNTS_SCHEMA
+    none = store.read(spark)
+    assert none.collect() == [] and none.schema == LEDGER_SCHEMA
+    two = small_table(spark, [(1, "a"), (2, None)], "id long, name string")
+    assert [tuple(r) for r in two.collect()] == [(1, "a"), (2, None)]
+    for table in (counts, none, two, store.keys(spark), store.history(spark, 0)):
+        # rows that come from Python show as an RDD in the plan
+        assert "RDD" not in table._jdf.queryExecution().toString()
+
+
 def test_payloads_are_written_without_copies(scratch):
     bodies = [bytes([i]) * (4 << 20) for i in range(8)] + [b"", None]
     paths = [f"{scratch}/{i}.zip" for i in range(len(bodies))]
